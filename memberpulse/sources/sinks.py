@@ -36,12 +36,15 @@ def write_text_lines(values: DataFrame, path: str) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by `spark.checkpoint.dir`."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job state and staging.
+
+    `spark.checkpoint.dir` (or the context's checkpoint folder) when set,
+    else the session's warehouse folder; both are locations every executor
+    reaches on a cluster.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
