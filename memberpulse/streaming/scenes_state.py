@@ -1,0 +1,197 @@
+"""Stateful processor: scene matching on a member's events in event-time order.
+
+Events arrive tagged (in Spark) with the scene steps they can fill. Per
+member the state holds unreleased events, the member's position counter, the
+last few released events (enough for the longest strict scene), and for each
+counted scene the runs still able to complete a match. Once the watermark
+passes an event it is released in `(ts, seq)` order and every match that ends
+at it is emitted; "did not" scenes wait for their deadline, an event-time
+timer.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+
+SCENE_OUTPUT = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("scene_id", T.LongType()),
+    T.StructField("member_id", T.StringType()),
+    T.StructField("start_us", T.LongType()),
+    T.StructField("end_us", T.LongType()),
+    T.StructField("hits", T.LongType()),
+    T.StructField("ev_step", T.ArrayType(T.IntegerType())),
+    T.StructField("ev_seq", T.ArrayType(T.LongType())),
+    T.StructField("ev_us", T.ArrayType(T.LongType())),
+])
+_COLUMNS = [f.name for f in SCENE_OUTPUT.fields]
+
+
+class SceneMatcher(StatefulProcessor):
+    """Matches strict and counted scenes per member.
+
+    `specs` is a list of plain dicts, one per scene: `scene_id`, `shape`
+    (strict, single, absence, pair), `pairs` (tag id per step, None for a
+    "did not" step), `times`, `bound` (scene span, microseconds or None),
+    `gaps` (per-step bounds for step-scoped strict scenes) and `adjacent`.
+    """
+
+    def __init__(self, specs: list[dict]):
+        self.specs = specs
+        self.tail_len = max([len(s["pairs"]) for s in specs if s["shape"] == "strict"] + [1]) - 1
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", "us long, seq long, tags string")
+        self.memory = handle.getValueState("memory", "pos long, blob string")
+
+    # -- state ---------------------------------------------------------------
+    def _load(self):
+        if self.memory.exists():
+            pos, blob = self.memory.get()
+            return int(pos), json.loads(blob)
+        return 0, {"tail": [], "scenes": {}}
+
+    def _save(self, pos: int, mem: dict) -> None:
+        self.memory.update((pos, json.dumps(mem)))
+
+    # -- input ---------------------------------------------------------------
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        items = []
+        first = None
+        for pdf in rows:
+            for us, seq, tags in zip(pdf["us"].tolist(), pdf["seq"].tolist(), pdf["tags"]):
+                items.append((int(us), int(seq), ",".join(str(int(t)) for t in tags)))
+                first = us if first is None else min(first, us)
+        if items:
+            self.pending.appendList(items)
+            self.handle.registerTimer(int(first) // 1000 + 1)
+        return iter([])
+
+    # -- release -------------------------------------------------------------
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
+        member = key[0]
+        pos, mem = self._load()
+        rows = sorted(self.pending.get(), key=lambda r: (r[0], r[1]))
+        ready = [r for r in rows if r[0] < wm_us]
+        rest = [r for r in rows if r[0] >= wm_us]
+        out: list[tuple] = []
+        for us, seq, tags in ready:
+            pos += 1
+            tagset = {int(t) for t in tags.split(",") if t}
+            ev = [pos, int(us), int(seq), sorted(tagset)]
+            self._strict(member, mem, ev, out)
+            for spec in self.specs:
+                if spec["shape"] != "strict":
+                    self._counted(member, mem, spec, ev, tagset, out)
+            mem["tail"] = (mem["tail"] + [ev])[-self.tail_len:] if self.tail_len else []
+        self.pending.clear()
+        if rest:
+            self.pending.appendList([(int(a), int(b), c) for a, b, c in rest])
+            self.handle.registerTimer(int(rest[0][0]) // 1000 + 1)
+        self._deadlines(member, mem, wm_us, out)
+        self._save(pos, mem)
+        if out:
+            yield pd.DataFrame(out, columns=_COLUMNS)
+
+    # -- strict scenes -------------------------------------------------------
+    def _strict(self, member, mem, ev, out) -> None:
+        for spec in self.specs:
+            if spec["shape"] != "strict":
+                continue
+            k = len(spec["pairs"])
+            window = (mem["tail"] + [ev])[-k:]
+            if len(window) < k:
+                continue
+            if not all(spec["pairs"][j] in window[j][3] for j in range(k)):
+                continue
+            if spec["bound"] is not None and window[-1][1] - window[0][1] >= spec["bound"]:
+                continue
+            gaps = spec.get("gaps") or []
+            if any(g is not None and window[j + 1][1] - window[j][1] >= g
+                   for j, g in enumerate(gaps[:k - 1])):
+                continue
+            out.append(("match", spec["scene_id"], member, window[0][1], window[-1][1], 1,
+                        list(range(1, k + 1)), [w[2] for w in window], [w[1] for w in window]))
+
+    # -- counted scenes ------------------------------------------------------
+    def _counted(self, member, mem, spec, ev, tagset, out) -> None:
+        st = mem["scenes"].setdefault(str(spec["scene_id"]), {
+            "a": [], "runs": [], "b": [], "last_x": 0, "waiting": []})
+        pos, us, seq = ev[0], ev[1], ev[2]
+        a_tag, b_tag, x_tag = spec["a_tag"], spec.get("b_tag"), spec.get("x_tag")
+        bound, n1 = spec["bound"], spec["times"][0]
+        if x_tag is not None and x_tag in tagset:
+            st["last_x"] = pos
+            if spec["shape"] == "absence":
+                st["waiting"] = [w for w in st["waiting"] if w["deadline"] <= us]
+        if a_tag in tagset:
+            st["a"] = (st["a"] + [[pos, us, seq]])[-n1:]
+            if len(st["a"]) == n1:
+                run = st["a"]
+                start_us = run[0][1]
+                within = bound is None or us - start_us < bound
+                if spec["shape"] == "single" and within:
+                    out.append(("hits", spec["scene_id"], member, start_us, us, 1,
+                                [1] * n1, [r[2] for r in run], [r[1] for r in run]))
+                elif spec["shape"] == "absence" and within:
+                    st["waiting"].append({"start": start_us, "deadline": start_us + bound,
+                                          "seq": [r[2] for r in run], "us": [r[1] for r in run]})
+                    self.handle.registerTimer((start_us + bound) // 1000)
+                elif spec["shape"] == "pair":
+                    st["runs"].append([run[0][0], start_us, pos])
+        if spec["shape"] == "pair" and b_tag is not None and b_tag in tagset:
+            n2 = spec["times"][1]
+            st["b"] = (st["b"] + [[pos, us, st["last_x"]]])[-n2:]
+            if len(st["b"]) == n2:
+                r_start, x_before = st["b"][0][0], st["b"][0][2]
+                days: dict[int, list] = {}
+                for q_start_pos, q_start_us, q_end_pos in st["runs"]:
+                    if q_end_pos >= r_start:
+                        continue
+                    if spec["adjacent"] and q_end_pos != r_start - 1:
+                        continue
+                    if x_tag is not None and q_end_pos < x_before:
+                        continue
+                    if bound is not None and us - q_start_us >= bound:
+                        continue
+                    day = q_start_us // 86_400_000_000
+                    days.setdefault(day, [0, q_start_us])[0] += 1
+                for n, start_us in days.values():
+                    out.append(("hits", spec["scene_id"], member, start_us, us, n,
+                                None, None, None))
+        if spec["shape"] == "pair" and bound is not None:
+            st["runs"] = [q for q in st["runs"] if us - q[1] < bound]
+
+    def _deadlines(self, member, mem, wm_us, out) -> None:
+        for spec in self.specs:
+            if spec["shape"] != "absence":
+                continue
+            st = mem["scenes"].get(str(spec["scene_id"]))
+            if not st:
+                continue
+            keep = []
+            for w in st["waiting"]:
+                if w["deadline"] <= wm_us:
+                    n = len(w["seq"])
+                    out.append(("absence", spec["scene_id"], member, w["start"], w["deadline"],
+                                1, [1] * n, w["seq"], w["us"]))
+                else:
+                    keep.append(w)
+            st["waiting"] = keep
+
+    def close(self) -> None:
+        pass
