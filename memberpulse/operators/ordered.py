@@ -2,11 +2,11 @@
 
 A window `partitionBy(key).orderBy(ts)` sorts all of a key's rows in one task,
 and one member can hold a large share of all events. Here a key's order is cut
-into buckets (for example one minute of event time). Rows are shuffled by
-(key, bucket), so a hot key spreads over many tasks; each bucket's total is
-pre-aggregated map-side, the totals get a prefix sum per key (one small row per
-bucket), and that offset is joined back to the rows of the bucket. The result
-equals the plain cumulative window exactly.
+into buckets (for example one minute of event time). Rows are shuffled once by
+(key, bucket), so a hot key spreads over many tasks; each task sums within its
+buckets, the bucket totals get a prefix sum per key (one small row per
+bucket, a small shuffle), and that offset is joined back to the rows of the
+bucket. The result equals the plain cumulative window exactly.
 """
 
 from __future__ import annotations
@@ -35,18 +35,22 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     """
     value = F.col(value) if isinstance(value, str) else value
     keys = list(keys)
-    d = df.withColumn(BUCKET, bucket).withColumn("_val", value)
+    # One shuffle by (key, bucket) feeds both the in-bucket running sum and the
+    # bucket totals; Spark reuses the exchange, so the input is read once.
+    d = (df.withColumn(BUCKET, bucket).withColumn("_val", value)
+         .repartition(*keys, BUCKET))
+    within = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    summed = d.withColumn("_in", F.sum("_val").over(within))
     totals = d.groupBy(*keys, BUCKET).agg(F.sum("_val").alias("_btotal"))
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, BUCKET,
                             F.coalesce(F.sum("_btotal").over(before), F.lit(0))
                             .alias("_offset"))
-    within = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out_df = (d.join(offsets, [*keys, BUCKET])
-              .withColumn(out, F.col("_offset") + F.sum("_val").over(within))
-              .drop("_offset", "_val"))
+    out_df = (summed.join(offsets, [*keys, BUCKET])
+              .withColumn(out, F.col("_offset") + F.col("_in"))
+              .drop("_offset", "_val", "_in"))
     return out_df if keep_bucket else out_df.drop(BUCKET)
 
 

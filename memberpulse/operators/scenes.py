@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberpulse.functions import time_bucket, ts_micros
+from memberpulse.operators.materialize import materialize
 from memberpulse.operators.ordered import DEFAULT_BUCKET_SECONDS, running_total, with_positions
 from memberpulse.sources.scenes import Scene
 
@@ -173,21 +174,22 @@ def counted_runs(events: DataFrame, scenes: Sequence[Scene],
                         F.lit(False))
     rows = rows.withColumn("_absent", absent)
     # seg: how many "did not" events of the scene lie at or before this position.
-    with_seg = running_total(rows, ["scene_id", "member_id"], ["pos"],
-                             F.col("_absent").cast("long"), "seg",
-                             time_bucket("ts", bucket_seconds))
+    with_seg = materialize(running_total(rows, ["scene_id", "member_id"], ["pos"],
+                                         F.col("_absent").cast("long"), "seg",
+                                         time_bucket("ts", bucket_seconds)))
     steps = with_seg.where(~F.col("_absent")).drop("_absent")
-    ranked = running_total(steps, ["scene_id", "step", "member_id"], ["pos"],
-                           F.lit(1).cast("long"), "rank", time_bucket("ts", bucket_seconds))
+    ranked = materialize(running_total(steps, ["scene_id", "step", "member_id"], ["pos"],
+                                       F.lit(1).cast("long"), "rank",
+                                       time_bucket("ts", bucket_seconds)))
     times = _step_value(counted, lambda sc, i, st: st.times if st.occurs else None)
     starts = ranked.withColumn("_end_rank", F.col("rank") + times - 1)
     ends = ranked.select("scene_id", "step", "member_id", F.col("rank").alias("_end_rank"),
                          F.col("pos").alias("end_pos"), F.col("ts").alias("end_ts"),
                          F.col("seg").alias("end_seg"))
-    runs = (starts.join(ends, ["scene_id", "step", "member_id", "_end_rank"])
-            .select("scene_id", "step", "member_id", "rank",
-                    F.col("pos").alias("start_pos"), F.col("ts").alias("start_ts"),
-                    F.col("seg").alias("start_seg"), "end_pos", "end_ts", "end_seg"))
+    runs = materialize(starts.join(ends, ["scene_id", "step", "member_id", "_end_rank"])
+                       .select("scene_id", "step", "member_id", "rank",
+                               F.col("pos").alias("start_pos"), F.col("ts").alias("start_ts"),
+                               F.col("seg").alias("start_seg"), "end_pos", "end_ts", "end_seg"))
     marks = with_seg.where(F.col("_absent")).select(
         "scene_id", "step", "member_id", "pos", "ts", "seg")
     return runs, ranked.drop("_end_rank"), marks
