@@ -29,7 +29,8 @@ def _kind(v: Column) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return F.coalesce(_kind(v).startswith("OBJECT<"), F.lit(False))
+    """True for a JSON object: only objects cast to a struct (absent fields give null)."""
+    return F.try_variant_get(v, "$", "struct<_probe: int>").isNotNull()
 
 
 def _is_string(v: Column) -> Column:
@@ -41,18 +42,21 @@ def _is_integer(v: Column) -> Column:
 
 
 def _is_number(v: Column) -> Column:
-    kind = _kind(v)
-    test = None
-    for prefix in _NUMBER_PREFIXES:
-        test = kind.startswith(prefix) if test is None else test | kind.startswith(prefix)
-    return F.coalesce(test, F.lit(False))
+    pattern = "^(" + "|".join(_NUMBER_PREFIXES) + ")"
+    return F.coalesce(_kind(v).rlike(pattern), F.lit(False))
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    """Attach the parsed envelope and its payload fields as variants."""
+    """Attach the parsed envelope and its payload fields as variants.
+
+    The value is parsed once per record: the parse sits below a generator
+    (`inline` of a one-element array), which filters on the decode reason
+    cannot be pushed through, so they reuse the parsed variant instead of
+    parsing again in every branch.
+    """
     v = F.try_parse_json(F.col("value"))
-    return (records
-            .withColumn("_v", v)
+    once = records.select("*", F.inline(F.array(F.struct(v.alias("_v")))))
+    return (once
             .withColumn("_payload", _field(F.col("_v"), "$.payload"))
             .withColumn("_member", _field(F.col("_payload"), "$.member_id"))
             .withColumn("_type", _field(F.col("_payload"), "$.type"))
