@@ -34,23 +34,33 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     be non-null.
     """
     value = F.col(value) if isinstance(value, str) else value
+    return running_totals(df, keys, order, {out: value}, bucket, keep_bucket)
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                   values: dict[str, Column], bucket: Column,
+                   keep_bucket: bool = False) -> DataFrame:
+    """Several running totals over the same order in one pass (see `running_total`)."""
     keys = list(keys)
-    # One shuffle by (key, bucket) feeds both the in-bucket running sum and the
-    # bucket totals; Spark reuses the exchange, so the input is read once.
-    d = (df.withColumn(BUCKET, bucket).withColumn("_val", value)
-         .repartition(*keys, BUCKET))
+    names = list(values)
+    vals = {f"_v{i}": c for i, c in enumerate(values.values())}
+    # One shuffle by (key, bucket) feeds both the in-bucket running sums and the
+    # bucket totals.
+    d = (df.withColumn(BUCKET, bucket).withColumns(vals).repartition(*keys, BUCKET))
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    summed = d.withColumn("_in", F.sum("_val").over(within))
-    totals = d.groupBy(*keys, BUCKET).agg(F.sum("_val").alias("_btotal"))
+    summed = d.withColumns({f"_in{i}": F.sum(f"_v{i}").over(within) for i in range(len(names))})
+    totals = d.groupBy(*keys, BUCKET).agg(
+        *[F.sum(f"_v{i}").alias(f"_b{i}") for i in range(len(names))])
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, BUCKET,
-                            F.coalesce(F.sum("_btotal").over(before), F.lit(0))
-                            .alias("_offset"))
-    out_df = (summed.join(offsets, [*keys, BUCKET])
-              .withColumn(out, F.col("_offset") + F.col("_in"))
-              .drop("_offset", "_val", "_in"))
+    offsets = totals.select(*keys, BUCKET, *[
+        F.coalesce(F.sum(f"_b{i}").over(before), F.lit(0)).alias(f"_o{i}")
+        for i in range(len(names))])
+    joined = summed.join(offsets, [*keys, BUCKET])
+    out_df = joined.withColumns({
+        name: F.col(f"_o{i}") + F.col(f"_in{i}") for i, name in enumerate(names)})
+    out_df = out_df.drop(*[f"_{p}{i}" for p in ("v", "in", "o") for i in range(len(names))])
     return out_df if keep_bucket else out_df.drop(BUCKET)
 
 

@@ -68,10 +68,11 @@ def latest_scores(spark: SparkSession, base: str) -> DataFrame:
     return scoring.latest_scores(inputs.events(spark, base), inputs.rules(spark, base))
 
 
-def _peaks(spark: SparkSession, base: str, seconds: int, rules: DataFrame | None = None) -> DataFrame:
-    routed = scoring.route_to_models(inputs.events(spark, base),
-                                     rules if rules is not None else inputs.rules(spark, base))
-    return scoring.peak_scores(scoring.running_from_routed(routed), seconds)
+def _peaks(spark: SparkSession, base: str, seconds: int, rules: DataFrame | None = None,
+           routing: str = "by_type") -> DataFrame:
+    rules = rules if rules is not None else inputs.rules(spark, base)
+    return scoring.peak_scores(scoring.scored(inputs.events(spark, base), rules, routing),
+                               seconds)
 
 
 def peak_scores_5s(spark: SparkSession, base: str) -> DataFrame:
@@ -106,8 +107,7 @@ def all_model_running_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def peak_scores_10s_all_models(spark: SparkSession, base: str) -> DataFrame:
-    routed = scoring.fan_out_all_models(inputs.events(spark, base), inputs.rules(spark, base))
-    return scoring.peak_scores(scoring.running_from_routed(routed), 10)
+    return _peaks(spark, base, 10, routing="all")
 
 
 def addressed_rule_lookup(spark: SparkSession, base: str) -> DataFrame:
@@ -119,8 +119,7 @@ def addressed_running_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def addressed_peak_scores(spark: SparkSession, base: str) -> DataFrame:
-    routed = scoring.addressed_rule_lookup(inputs.events(spark, base), inputs.rules(spark, base))
-    return scoring.peak_scores(scoring.running_from_routed(routed), 5)
+    return _peaks(spark, base, 5, routing="addressed")
 
 
 def unknown_model_events(spark: SparkSession, base: str) -> DataFrame:

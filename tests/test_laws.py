@@ -80,3 +80,15 @@ def test_batch_plans_stay_in_the_jvm_and_broadcast_rules(spark):
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan and "ArrowEvalPython" not in plan
     assert "ingest_time" not in plan and "commodity_id" not in plan
+
+
+def test_row_routing_fallback_equals_per_event_scores(spark, monkeypatch):
+    from memberpulse.operators import scoring
+
+    base = data_dir("odd")
+    names = ["running_scores", "all_model_running_scores", "peak_scores_5s",
+             "lifetime_peak_and_latest", "score_lists_per_event"]
+    fast = {n: spark_rows(getattr(scoring_queries, n)(spark, base)) for n in names}
+    monkeypatch.setattr(scoring, "MAX_VECTOR_TYPES", 0)
+    for n in names:
+        assert spark_rows(getattr(scoring_queries, n)(spark, base)) == fast[n], n
