@@ -123,10 +123,6 @@ def _counted_rows(events: DataFrame, scenes: Sequence[Scene], bucket_seconds: in
                     "member_id", "pos", "ts", "seq"))
 
 
-def _absent_steps(sc: Scene) -> list[int]:
-    return [i for i, st in enumerate(sc.steps) if not st.occurs]
-
-
 def _step_value(scenes: Sequence[Scene], value, default=None) -> Column:
     """CASE over (scene_id, step) of a per-step literal."""
     expr = None

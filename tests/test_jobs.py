@@ -40,6 +40,7 @@ def test_published_events_decode_back(spark, scratch_dir):
                                   f"{scratch_dir}/events")
     decoded = messages.decode_messages(text, seq_from_payload=True)
     assert spark_rows(decoded) == spark_rows(scoring_queries.canonical_events(spark, base))
+    assert spark_rows(text) == spark_rows(scoring_queries.event_publish(spark, base))
     sample = json.loads(text.first().value)
     assert set(sample) == {"table", "payload"}
 
