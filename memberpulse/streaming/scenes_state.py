@@ -151,9 +151,9 @@ class SceneMatcher(StatefulProcessor):
                     st["waiting"].append({"start": start_us, "deadline": start_us + bound,
                                           "seq": [r[2] for r in run], "us": [r[1] for r in run]})
                     self.handle.registerTimer((start_us + bound) // 1000)
-                elif spec["shape"] == "pair":
+                elif spec["shape"] in ("pair", "adjacent"):
                     st["runs"].append([run[0][0], start_us, pos])
-        if spec["shape"] == "pair" and b_tag is not None and b_tag in tagset:
+        if spec["shape"] in ("pair", "adjacent") and b_tag is not None and b_tag in tagset:
             n2 = spec["times"][1]
             st["b"] = (st["b"] + [[pos, us, st["last_x"]]])[-n2:]
             if len(st["b"]) == n2:
@@ -170,11 +170,45 @@ class SceneMatcher(StatefulProcessor):
                         continue
                     day = q_start_us // 86_400_000_000
                     days.setdefault(day, [0, q_start_us])[0] += 1
+                for day, (n, start_us) in st.get("settled", {}).items():
+                    entry = days.setdefault(int(day), [0, start_us])
+                    entry[0] += n
                 for n, start_us in days.values():
                     out.append(("hits", spec["scene_id"], member, start_us, us, n,
                                 None, None, None))
-        if spec["shape"] == "pair" and bound is not None:
+        if spec["shape"] in ("pair", "adjacent") and bound is not None:
             st["runs"] = [q for q in st["runs"] if us - q[1] < bound]
+        if spec["shape"] == "adjacent":
+            self._drop_unreachable(st, spec["times"][1], pos)
+        elif spec["shape"] == "pair" and x_tag is None and bound is None:
+            self._settle(st, spec["times"][1], pos)
+
+    @staticmethod
+    def _drop_unreachable(st: dict, n2: int, pos: int) -> None:
+        """Adjacent scenes: drop first runs whose next event can no longer start a run."""
+        recent = st["b"][-(n2 - 1):] if n2 > 1 else []
+        limit = min([b[0] for b in recent], default=pos + 1)
+        st["runs"] = [q for q in st["runs"] if q[2] + 1 >= limit]
+
+    @staticmethod
+    def _settle(st: dict, n2: int, pos: int) -> None:
+        """Fold first runs that every later second run will pair with into day counts.
+
+        A later second run starts at one of the last n2 - 1 second-step events
+        or at a later event; runs ending before the earliest of those pair
+        with all of them, so only their number per start day is kept.
+        """
+        recent = st["b"][-(n2 - 1):] if n2 > 1 else []
+        limit = min([b[0] for b in recent], default=pos + 1)
+        keep = []
+        settled = st.setdefault("settled", {})
+        for q_start_pos, q_start_us, q_end_pos in st["runs"]:
+            if q_end_pos < limit:
+                entry = settled.setdefault(str(q_start_us // 86_400_000_000), [0, q_start_us])
+                entry[0] += 1
+            else:
+                keep.append([q_start_pos, q_start_us, q_end_pos])
+        st["runs"] = keep
 
     def _deadlines(self, member, mem, wm_us, out) -> None:
         for spec in self.specs:
