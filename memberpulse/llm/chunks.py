@@ -15,7 +15,7 @@ CHUNK = re.compile(f"{_SPACE}*{_SOLID}+|{_SPACE}+")
 _BOUNDARY = re.compile(f"(?<={_SOLID})(?={_SPACE})")
 
 #: Chunks remembered by a worker, about 100 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 @lru_cache(maxsize=1)

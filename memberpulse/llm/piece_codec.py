@@ -24,7 +24,7 @@ SPACE = "▁"
 #: A word with the spaces before it. No piece has a space after another character.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Encoded words remembered by a worker, about 200 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: Bytes of text that one step looks at, besides a single longer text.
 STEP_BYTES = 4_000_000
 
