@@ -91,15 +91,17 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     text that nothing else resembles leaves few rows to shuffle.
     """
     rows = keyed(docs, id_col, text_col)
-    anchors = _anchor_rows(rows, window).repartition("anchor")
+    # Filters stand before each exchange, so that both readers of it ask for the same rows and share it.
+    anchors = _anchor_rows(rows, window).where("anchor is not null and id is not null").repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     by_doc = (anchors.join(shared.select("anchor"), "anchor")
               .groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
-    edges = _edge_rows(rows.join(by_doc, "id"), window).repartition("edge")
+    edges = (_edge_rows(rows.repartition("id").join(by_doc, "id"), window)
+             .where("edge is not null and id is not null and at is not null").repartition("edge"))
     first = (edges.groupBy("edge").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("high"))
              .where("source.id < high"))
     place, source_place = F.shiftright("at", 32), F.shiftright("source.at", 32)
-    repeats = (edges.join(first, "edge").where("id > source.id and (at & 65535) = (source.at & 65535)")
+    repeats = (edges.join(first, "edge").where("id > source.id and ((at ^ source.at) & 65535) = 0")
                .select("id", F.shiftright("at", 16).bitwiseAND(0xFFFF).alias("tag"), place.alias("place"),
                        F.col("source.id").alias("source_id"), (source_place - place).alias("ahead")))
     path = Window.partitionBy("id", "tag", "source_id", "ahead").orderBy("place")
@@ -114,20 +116,22 @@ def remove_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text
 
     Missing and empty texts have no words. Repeated rows each get their row.
     """
-    by_doc = spans.groupBy("id", "tag").agg(F.collect_list(F.array("start", F.col("start") + F.col("n_words"))).alias("spans"))
+    by_doc = spans.groupBy("id").agg(
+        F.collect_list(F.array("start", F.col("start") + F.col("n_words"), "tag")).alias("spans"))
 
     def remove(batches):
         for batch in batches:
             for part in row_slices(batch, 1, STEP_BYTES):
                 texts, n_words, n_removed = [], [], []
-                for text, spans in zip(text_bytes(part.column(1)), part.column(2).to_pylist()):
+                for text, key, spans in zip(text_bytes(part.column(1)), part.column(2).to_pylist(), part.column(3).to_pylist()):
                     words = text.split()
                     kept, upto = words, 0
                     if spans:
                         kept = []
-                        for start, end in sorted(spans):
-                            kept += words[upto:start]
-                            upto = max(upto, end)
+                        for start, end, tag in sorted(spans):
+                            if tag == key & 0xFFFF:
+                                kept += words[upto:start]
+                                upto = max(upto, end)
                         kept += words[upto:]
                     texts.append(b" ".join(kept))
                     n_words.append(len(words))
@@ -136,7 +140,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text
                     [part.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
                      pa.array(n_removed, pa.int64())], names=["id", "text", "n_words", "n_removed"])
 
-    rows = keyed(docs, id_col, text_col).withColumn("tag", F.col("text_key").bitwiseAND(0xFFFF))
-    return (rows.join(by_doc, ["id", "tag"], "left").select("id", "text", "spans")
+    rows = keyed(docs, id_col, text_col).repartition("id")
+    return (rows.join(by_doc, "id", "left").select("id", "text", "text_key", "spans")
             .mapInArrow(remove, "id long, text string, n_words long, n_removed long")
             .select(outer_id().alias("doc_id"), "text", "n_words", "n_removed"))
