@@ -100,10 +100,13 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
              .where("edge is not null and id is not null and at is not null").repartition("edge"))
     first = (edges.groupBy("edge").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("high"))
              .where("source.id < high"))
-    place, source_place = F.shiftright("at", 32), F.shiftright("source.at", 32)
+    # From here on all rows of a document stay together: its spans and its text need no further exchange.
     repeats = (edges.join(first, "edge").where("id > source.id and ((at ^ source.at) & 65535) = 0")
-               .select("id", F.shiftright("at", 16).bitwiseAND(0xFFFF).alias("tag"), place.alias("place"),
-                       F.col("source.id").alias("source_id"), (source_place - place).alias("ahead")))
+               .select("id", F.shiftright("at", 16).alias("spot"), F.col("source.id").alias("source_id"),
+                       (F.shiftright("source.at", 32) - F.shiftright("at", 32)).alias("ahead"))
+               .repartition("id")
+               .select("id", F.col("spot").bitwiseAND(0xFFFF).alias("tag"), F.shiftright("spot", 16).alias("place"),
+                       "source_id", "ahead"))
     path = Window.partitionBy("id", "tag", "source_id", "ahead").orderBy("place")
     return (repeats.withColumn("run", F.col("place") - F.row_number().over(path))
             .groupBy("id", "tag", "source_id", "ahead", "run").agg(F.min("place").alias("start"), F.count("*").alias("n"))
