@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 # Microseconds per scene time unit; a day is exactly 24 hours.
 UNIT_MICROS = {"second": 1_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
+# Timestamps hold microseconds in 64 bits.
+MAX_MILLIS = 2**63 // 1000
+
 
 def epoch_millis_to_ts(col: Column | str) -> Column:
-    """Epoch milliseconds (BIGINT) to a TIMESTAMP instant."""
-    return F.timestamp_millis(F.col(col) if isinstance(col, str) else col)
+    """Epoch milliseconds (BIGINT) to a TIMESTAMP instant; null beyond what a timestamp holds."""
+    millis = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_millis(F.when(F.abs(millis.cast("double")) < MAX_MILLIS, millis))
 
 
 def ts_micros(col: Column | str) -> Column:
@@ -38,4 +42,4 @@ def bound_micros(unit: Column | str, value: Column | str) -> Column:
 def is_decimal_integer(col: Column | str) -> Column:
     """True when the text, with surrounding spaces removed, is a decimal integer."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.trim(col).rlike(r"^[+-]?[0-9]+$")
+    return F.trim(col).rlike(r"^[+-]?[0-9]+\z")

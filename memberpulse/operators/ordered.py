@@ -44,12 +44,11 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     keys = list(keys)
     names = list(values)
     vals = {f"_v{i}": c for i, c in enumerate(values.values())}
-    # One shuffle by (key, bucket) feeds both the in-bucket running sums and the
-    # bucket totals.
-    d = (df.withColumn(BUCKET, bucket).withColumns(vals).repartition(*keys, BUCKET))
+    d = df.withColumn(BUCKET, bucket).withColumns(vals)
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     summed = d.withColumns({f"_in{i}": F.sum(f"_v{i}").over(within) for i in range(len(names))})
+    # Summed before their shuffle, so whole rows are shuffled for the running sums alone.
     totals = d.groupBy(*keys, BUCKET).agg(
         *[F.sum(f"_v{i}").alias(f"_b{i}") for i in range(len(names))])
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(

@@ -22,15 +22,8 @@ from memberpulse.operators.ordered import (
     BUCKET,
     DEFAULT_BUCKET_SECONDS,
     running_total,
-    running_totals,
 )
-from memberpulse.operators.sizing import broadcast_if_small
-from memberpulse.sources.rules import model_id_list, model_ids, rule_totals
-
-# Up to this many distinct rule event types, every model's score is computed
-# from per-type running counts of each event (one shuffle of the events);
-# above it, events are copied to their models before the shuffle.
-MAX_VECTOR_TYPES = 64
+from memberpulse.sources.rules import model_ids, rule_totals
 
 BASE_SCORE = 10
 
@@ -46,16 +39,16 @@ def _keyed(events: DataFrame) -> DataFrame:
 
 def route_to_models(events: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per (event, model with a rule for its exact type), with summed points."""
-    totals = broadcast_if_small(rule_totals(rules))
+    totals = rule_totals(rules)
     return _keyed(events).join(totals, "event_type").select(*ROUTED_COLUMNS)
 
 
 def fan_out_all_models(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Every event copied to every model, with the model's points for its type or 0."""
-    ids = model_id_list(rules)
-    totals = broadcast_if_small(rule_totals(rules))
-    fanned = _keyed(events).withColumn(
-        "model_id", F.explode(F.array(*[F.lit(m).cast("long") for m in ids])))
+    ids = model_ids(rules).agg(F.collect_set("model_id").alias("_models"))  # one row
+    totals = rule_totals(rules)
+    fanned = (_keyed(events).join(F.broadcast(ids))
+              .select("member_id", "event_type", "ts", "seq", F.explode("_models").alias("model_id")))
     return (fanned.join(totals, ["model_id", "event_type"], "left")
             .withColumn("points", F.coalesce(F.col("points"), F.lit(0).cast("long")))
             .select(*ROUTED_COLUMNS))
@@ -69,10 +62,10 @@ def _addressed_model(events: DataFrame) -> DataFrame:
 
 def unknown_model_events(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Events whose addressed model is missing, not an integer, or not in the rules."""
-    known = broadcast_if_small(model_ids(rules).withColumnRenamed("model_id", "_addr")
-                               .withColumn("_known", F.lit(True)))
+    known = (model_ids(rules).withColumnRenamed("model_id", "_addr")
+             .withColumn("_known", F.lit(True)))
     reason = (F.when(F.col("model_id").isNull(), F.lit("missing"))
-              .when(F.col("_addr").isNull(), F.lit("not_integer"))
+              .when(~is_decimal_integer("model_id"), F.lit("not_integer"))
               .when(F.col("_known").isNull(), F.lit("unknown")))
     return (_addressed_model(events).join(known, "_addr", "left")
             .select("seq", "member_id", "model_id", reason.alias("reason"))
@@ -81,8 +74,8 @@ def unknown_model_events(events: DataFrame, rules: DataFrame) -> DataFrame:
 
 def addressed_rule_lookup(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Events naming a known model, with that model's points for their type or 0."""
-    known = broadcast_if_small(model_ids(rules).withColumnRenamed("model_id", "_addr"))
-    totals = broadcast_if_small(rule_totals(rules).withColumnRenamed("model_id", "_addr"))
+    known = model_ids(rules).withColumnRenamed("model_id", "_addr")
+    totals = rule_totals(rules).withColumnRenamed("model_id", "_addr")
     addressed = _addressed_model(events.select("member_id", "event_type", "ts", "seq",
                                                "model_id"))
     return (addressed.join(known, "_addr")
@@ -107,92 +100,17 @@ def running_from_routed(routed: DataFrame, base: int = BASE_SCORE,
                          *keep, BUCKET)
 
 
-def _rule_matrix(rules: DataFrame) -> tuple[list[str], dict[int, dict[str, int]]] | None:
-    """Rule totals as {model: {type: points}} with the sorted rule types, when small."""
-    pairs = rule_totals(rules).limit(MAX_VECTOR_TYPES * 1024 + 1)
-    rows = pairs.collect()
-    types = sorted({r.event_type for r in rows})
-    if len(rows) > MAX_VECTOR_TYPES * 1024 or len(types) > MAX_VECTOR_TYPES:
-        return None
-    matrix: dict[int, dict[str, int]] = {}
-    for r in rows:
-        matrix.setdefault(int(r.model_id), {})[r.event_type] = int(r.points)
-    return types, matrix
-
-
-def scores_per_event(events: DataFrame, rules: DataFrame, routing: str = "by_type",
-                     base: int = BASE_SCORE,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame | None:
-    """Each event once, with `_scores`: its (model_id, score, points) in every model.
-
-    Events are shuffled once, by (member, time bucket), carrying running
-    counts of each rule event type; a model's running score is then base plus
-    the dot product of those counts with the model's points (a literal rule
-    matrix), so nothing is copied per model before the shuffle. With
-    `routing="by_type"` an event lists the models with a rule for its type;
-    with `routing="all"` every model. Returns None when the rule table has too
-    many distinct types for this form (the caller then routes row by row).
-    """
-    planned = _rule_matrix(rules)
-    if planned is None:
-        return None
-    types, matrix = planned
-    ev = _keyed(events)
-    if routing == "by_type":
-        ev = ev.where(F.col("event_type").isin(types))
-        models = sorted(matrix)
-    else:
-        models = model_id_list(rules)
-    counts = {f"_n{i}": (F.col("event_type") == F.lit(t)).cast("long")
-              for i, t in enumerate(types)}
-    totals = running_totals(ev, ["member_id"], ["ts", "seq"], counts,
-                            time_bucket("ts", bucket_seconds), keep_bucket=True)
-    entries = []
-    for m in models:
-        pts = matrix.get(m, {})
-        score = F.lit(base).cast("long")
-        own = F.lit(0).cast("long")
-        for i, t in enumerate(types):
-            if pts.get(t):
-                score = score + F.lit(pts[t]) * F.col(f"_n{i}")
-                own = F.when(F.col("event_type") == F.lit(t), F.lit(pts[t]).cast("long")
-                             ).otherwise(own)
-        entry = F.struct(F.lit(m).cast("long").alias("model_id"), score.alias("score"),
-                         own.alias("points"))
-        if routing == "by_type":
-            entry = F.when(F.col("event_type").isin(list(pts)), entry)
-        entries.append(entry)
-    scores = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return totals.select("member_id", "ts", "seq", "event_type", BUCKET,
-                         scores.alias("_scores"))
-
-
-def _flat_scores(per_event: DataFrame) -> DataFrame:
-    return per_event.select("member_id", "ts", "seq", BUCKET,
-                            F.inline("_scores")).select(
-        "model_id", "member_id", "ts", "seq", "score", "points", BUCKET)
-
-
 def running_scores(events: DataFrame, rules: DataFrame, base: int = BASE_SCORE) -> DataFrame:
     """Running scores under by-type routing."""
-    per_event = scores_per_event(events, rules, "by_type", base)
-    if per_event is not None:
-        return _flat_scores(per_event).select(*RUNNING_COLUMNS)
     return running_from_routed(route_to_models(events, rules), base).select(*RUNNING_COLUMNS)
 
 
 def scored(events: DataFrame, rules: DataFrame, routing: str = "by_type",
            base: int = BASE_SCORE) -> DataFrame:
     """Running scores with `points` and the ordering bucket, for peaks and summaries."""
-    if routing in ("by_type", "all"):
-        per_event = scores_per_event(events, rules, routing, base)
-        if per_event is not None:
-            return _flat_scores(per_event)
-        routed = (route_to_models(events, rules) if routing == "by_type"
-                  else fan_out_all_models(events, rules))
-    else:
-        routed = addressed_rule_lookup(events, rules)
-    return running_from_routed(routed, base, keep=("points",))
+    route = {"by_type": route_to_models, "all": fan_out_all_models,
+             "addressed": addressed_rule_lookup}[routing]
+    return running_from_routed(route(events, rules), base, keep=("points",))
 
 
 def all_model_running_scores(events: DataFrame, rules: DataFrame,
@@ -253,16 +171,10 @@ def score_lists_per_event(events: DataFrame, rules: DataFrame,
                           base: int = BASE_SCORE) -> DataFrame:
     """Each routed event with its running scores in all its models, by model id.
 
-    Exact repeats stay separate rows. With the per-event form the list is
-    built on the event's own row (no shuffle); otherwise copies are numbered
-    within the running score's partition, so copy k of an event pairs its
-    k-th score in every model.
+    Exact repeats stay separate rows: copies are numbered within the running
+    score's partition, so copy k of an event pairs its k-th score in every
+    model.
     """
-    per_event = scores_per_event(events, rules, "by_type", base)
-    if per_event is not None:
-        return per_event.select("member_id", "ts", "seq", F.transform(
-            "_scores", lambda e: F.struct(e["model_id"].alias("model_id"),
-                                          e["score"].alias("score"))).alias("scores"))
     running = running_from_routed(route_to_models(events, rules), base, keep=("points",))
     # The k-th copy's score moves k steps in the direction of the points.
     step = F.col("score") * F.signum("points")

@@ -1,22 +1,8 @@
-"""Size-checked broadcast of small lookup tables."""
+"""Configuration tables on Spark's driver."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup tables at or below this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that `df` has at most `max_rows` rows.
-
-    Beyond the bound the plain frame is returned, so Catalyst plans a shuffle
-    join (with AQE skew splitting) instead of shipping a growing table.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def collect_small(df: DataFrame, max_rows: int, what: str) -> list:

@@ -41,6 +41,11 @@ def _is_integer(v: Column) -> Column:
     return F.coalesce(_kind(v).isin(_INTEGER_TYPES), F.lit(False))
 
 
+def _is_whole_number(v: Column) -> Column:
+    """True for integers of any length; those beyond 64 bits are held as decimals."""
+    return _is_integer(v) | F.coalesce(_kind(v).rlike(r"^DECIMAL\(\d+,0\)"), F.lit(False))
+
+
 def _is_number(v: Column) -> Column:
     pattern = "^(" + "|".join(_NUMBER_PREFIXES) + ")"
     return F.coalesce(_kind(v).rlike(pattern), F.lit(False))
@@ -54,7 +59,10 @@ def _parsed(records: DataFrame) -> DataFrame:
     cannot be pushed through, so they reuse the parsed variant instead of
     parsing again in every branch.
     """
-    v = F.try_parse_json(F.col("value"))
+    # As the only element of an array, so that text after the object is an error.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    v = F.when(F.col("value").rlike(r"\}\s*\z") & F.try_variant_get(alone, "$[1]", "variant").isNull(),
+               F.try_variant_get(alone, "$[0]", "variant"))
     once = records.select("*", F.inline(F.array(F.struct(v.alias("_v")))))
     return (once
             .withColumn("_payload", _field(F.col("_v"), "$.payload"))
@@ -67,7 +75,7 @@ def _reason() -> Column:
     """First reason a parsed record cannot be decoded, or null."""
     return (F.when(~_is_object(F.col("_v")), F.lit("bad_json"))
             .when(~_is_object(F.col("_payload")), F.lit("no_payload"))
-            .when(~(_is_string(F.col("_member")) | _is_integer(F.col("_member"))),
+            .when(~(_is_string(F.col("_member")) | _is_whole_number(F.col("_member"))),
                   F.lit("no_member"))
             .when(~_is_string(F.col("_type")), F.lit("no_type"))
             .when(~_is_integer(F.col("_time")), F.lit("no_time")))

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberpulse.operators.sizing import collect_small
-
-# A model catalog above this many distinct models is not a configuration table.
-MAX_MODELS = 100_000
-
 
 def rule_totals(rules: DataFrame) -> DataFrame:
     """Points per (model_id, event_type), adding repeated rules; null types dropped.
@@ -31,9 +26,3 @@ def models_by_event_type(rules: DataFrame) -> DataFrame:
 def model_ids(rules: DataFrame) -> DataFrame:
     """Distinct model ids of the rule table."""
     return rules.select("model_id").where(F.col("model_id").isNotNull()).distinct()
-
-
-def model_id_list(rules: DataFrame) -> list[int]:
-    """The distinct model ids, collected (bounded by MAX_MODELS)."""
-    rows = collect_small(model_ids(rules), MAX_MODELS, "score_rules model catalog")
-    return sorted(r.model_id for r in rows)

@@ -14,25 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import DataFrame
 
 from memberpulse.operators import scoring
-from memberpulse.operators.sizing import collect_small
 from memberpulse.sources import tables
 from memberpulse.sources.schemas import SCORE_RULES
 from memberpulse.streaming import scoring as streams
 from memberpulse.streaming.scoring import DEFAULT_LATENESS
 
 
-# A rule table above this many rows is not a configuration table.
-MAX_RULES = 100_000
+def snapshot_rules(spark: SparkSession, rules_path: str, checkpoint: str) -> DataFrame:
+    """The rule table as it was when the stream with this checkpoint first started.
 
-
-def snapshot_rules(spark: SparkSession, rules_path: str) -> DataFrame:
-    """The rule table as of now, held in the plan as a local relation.
-
-    A static table joined to a stream is otherwise re-read every micro-batch;
-    the snapshot keeps a running query on the rules it started with.
+    The copy beside the checkpoint is written once. A restart goes on with it,
+    so scores continue under the rules they began with.
     """
-    rows = collect_small(tables.read_score_rules(spark, rules_path), MAX_RULES, "score_rules")
-    return spark.createDataFrame(rows, SCORE_RULES)
+    kept = f"{checkpoint}/rules"
+    tables.read_score_rules(spark, rules_path).write.mode("ignore").parquet(kept)
+    return spark.read.schema(SCORE_RULES).parquet(kept)
 
 
 def _quarantine(rejects, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -51,7 +47,7 @@ def scoring_stream_job(spark: SparkSession, records_path: str, rules_path: str,
     with addressed routing, events naming no known model go to
     `quarantine/unknown_model`.
     """
-    rules = snapshot_rules(spark, rules_path)
+    rules = snapshot_rules(spark, rules_path, checkpoint)
     events, rejects = streams.record_stream(spark, records_path, lateness, max_files_per_trigger)
     queries = [
         streams.start_scoring(spark, events, rules, out, f"{checkpoint}/scores", routing,
@@ -71,7 +67,7 @@ def event_scoring_stream(spark: SparkSession, events_path: str, rules_path: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> list[StreamingQuery]:
     """Landed event files to running scores or peaks, in event-time order."""
-    rules = snapshot_rules(spark, rules_path)
+    rules = snapshot_rules(spark, rules_path, checkpoint)
     events, rejects = streams.event_stream(spark, events_path, lateness, max_files_per_trigger)
     queries = [
         streams.start_scoring(spark, events, rules, out, f"{checkpoint}/scores", routing,
@@ -90,7 +86,7 @@ def current_score_stream(spark: SparkSession, events_path: str, rules_path: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Keep the latest (or, with a snapshot, the current) score table up to date."""
-    rules = snapshot_rules(spark, rules_path)
+    rules = snapshot_rules(spark, rules_path, checkpoint)
     events, _ = streams.event_stream(spark, events_path, DEFAULT_LATENESS, max_files_per_trigger)
     snapshot = (tables.read_score_snapshot(spark, snapshot_path)
                 if snapshot_path is not None else None)

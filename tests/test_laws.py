@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from memberpulse.operators.ordered import running_total
-from memberpulse.plans import scene_queries, scoring_queries
+from memberpulse.operators import scoring
+from memberpulse.plans import inputs, scene_queries, scoring_queries
 from memberpulse.functions import time_bucket
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
@@ -82,13 +83,10 @@ def test_batch_plans_stay_in_the_jvm_and_broadcast_rules(spark):
     assert "ingest_time" not in plan and "commodity_id" not in plan
 
 
-def test_row_routing_fallback_equals_per_event_scores(spark, monkeypatch):
-    from memberpulse.operators import scoring
-
-    base = data_dir("odd")
-    names = ["running_scores", "all_model_running_scores", "peak_scores_5s",
-             "lifetime_peak_and_latest", "score_lists_per_event"]
-    fast = {n: spark_rows(getattr(scoring_queries, n)(spark, base)) for n in names}
-    monkeypatch.setattr(scoring, "MAX_VECTOR_TYPES", 0)
-    for n in names:
-        assert spark_rows(getattr(scoring_queries, n)(spark, base)) == fast[n], n
+def test_no_rules_give_no_scores(spark):
+    events = inputs.events(spark, data_dir(BASE))
+    rules = inputs.rules(spark, data_dir(BASE)).limit(0)
+    for score in (scoring.running_scores, scoring.all_model_running_scores,
+                  scoring.addressed_running_scores, scoring.score_lists_per_event,
+                  scoring.latest_scores):
+        assert score(events, rules).count() == 0
