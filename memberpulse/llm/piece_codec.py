@@ -24,7 +24,7 @@ SPACE = "▁"
 #: A word with the spaces before it. No piece has a space after another character.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Encoded words remembered by a worker, about 200 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Bytes of text that one step looks at, besides a single longer text.
 STEP_BYTES = 4_000_000
 
@@ -54,7 +54,7 @@ class PieceModel:
         self.finder.make_automaton()
         self.widest = max((len(x) for x in self.ids if not x.strip(SPACE)), default=1)
         self.text_of_id = {str(i): x for i, x in enumerate(self.bytes_of)}
-        self.fits = lru_cache(maxsize=300_000)(self._fits)
+        self.fits = lru_cache(maxsize=100_000)(self._fits)
         self.words: dict[str, str] = {}
 
     def merged(self, text: str) -> list[str]:
