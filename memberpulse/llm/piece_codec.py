@@ -140,33 +140,39 @@ def load_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def _mapped(rows: DataFrame, model_path: str, method: str, out: str) -> DataFrame:
-    """Replace the last column of `rows` by what a method of the model makes of it."""
+def _mapped(rows: DataFrame, model_path: str, steps: dict[str, str]) -> DataFrame:
+    """Replace the last column of `rows` by one column for each step: a method of the model on the step before it."""
     with open(model_path, "rb") as file:
         model = rows.sparkSession.sparkContext.broadcast(file.read())
-    names = [*rows.columns[:-1], out]
+    schema = rows.drop(rows.columns[-1]).withColumns({out: F.lit("") for out in steps}).schema
 
     def convert(batches):
-        turn = getattr(load_model(model.value), method)
         for batch in batches:
             for part in row_slices(batch, batch.num_columns - 1, STEP_BYTES):
-                made = pa.array([turn(x) for x in part.column(part.num_columns - 1).to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=names)
+                values, made = part.column(part.num_columns - 1).to_pylist(), []
+                for method in steps.values():
+                    turn = getattr(load_model(model.value), method)
+                    values = [turn(x) for x in values]
+                    made.append(pa.array(values, pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=schema.names)
 
-    return rows.mapInArrow(convert, rows.withColumnRenamed(rows.columns[-1], out).schema)
+    return rows.mapInArrow(convert, schema)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decoded: bool = False,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id, n_tokens, ids` for each row: all ids of the text in decimal, joined by commas.
 
     The ids are those of the sentencepiece library without begin or end ids.
     A missing or empty text has no ids. Rows are independent: repeated rows and
-    missing document ids stay as they are, and nothing is shuffled.
+    missing document ids stay as they are, and nothing is shuffled. With
+    `decoded`, a column `text` has what the ids decode to, made in the same pass.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     n_commas = F.octet_length("ids") - F.octet_length(F.replace("ids", F.lit(","), F.lit("")))
     n_tokens = F.when(F.col("ids") == "", 0).otherwise(n_commas + 1)
-    return _mapped(rows, model_path, "encode", "ids").select("doc_id", n_tokens.cast("long").alias("n_tokens"), "ids")
+    steps = {"ids": "encode"} | ({"text": "decode"} if decoded else {})
+    return _mapped(rows, model_path, steps).select("doc_id", n_tokens.cast("long").alias("n_tokens"), *steps)
 
 
 def decode_pieces(tokens: DataFrame, model_path: str) -> DataFrame:
@@ -174,4 +180,4 @@ def decode_pieces(tokens: DataFrame, model_path: str) -> DataFrame:
 
     Bytes that are no UTF-8 become U+FFFD.
     """
-    return _mapped(tokens.select(*(x for x in tokens.columns if x != "ids"), "ids"), model_path, "decode", "text")
+    return _mapped(tokens.select(*(x for x in tokens.columns if x != "ids"), "ids"), model_path, {"text": "decode"})

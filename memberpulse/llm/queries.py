@@ -90,9 +90,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode and decode; ids and decoded text come out as digests."""
-    tokens = piece_codec.encode_pieces(docs, model_path)
-    decoded = piece_codec.decode_pieces(tokens.withColumn("ids_sha256", F.sha2("ids", 256)), model_path)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    tokens = piece_codec.encode_pieces(docs, model_path, decoded=True)
+    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

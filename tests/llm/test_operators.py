@@ -276,6 +276,8 @@ def test_pieces_equal_the_library(docs, rows):
         ids = library.encode(text or "")
         want.append((i, len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids))))
     same(queries.piece_round_trip(docs, PIECES), want)
+    apart = piece_codec.decode_pieces(piece_codec.encode_pieces(docs, PIECES), PIECES)
+    same(apart.select("doc_id", F.sha2("text", 256)), [(i, decoded) for i, _, _, decoded in want])
 
 
 def test_runs_of_spaces_and_unknown_characters():
