@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from memberpulse.functions import time_bucket, ts_micros
 from memberpulse.operators.materialize import materialize
 from memberpulse.operators.ordered import DEFAULT_BUCKET_SECONDS, running_total, with_positions
+from memberpulse.operators.run_chains import chain_starts
 from memberpulse.sources.scenes import Scene
 
 MATCH_COLUMNS = ["scene_id", "member_id", "start_ts", "end_ts", "events"]
@@ -138,19 +139,6 @@ def _step_value(scenes: Sequence[Scene], value, default=None) -> Column:
     return expr.otherwise(F.lit(default)) if default is not None else expr
 
 
-def _check_supported(sc: Scene) -> None:
-    occ = [i for i, st in enumerate(sc.steps) if st.occurs]
-    trailing = not sc.steps[-1].occurs
-    if len(occ) > 2:
-        raise NotImplementedError(
-            f"scene {sc.scene_id}: counted scenes with more than two occurring steps")
-    if len(occ) == 2 and trailing:
-        raise NotImplementedError(
-            f"scene {sc.scene_id}: a trailing 'did not' step after two occurring steps")
-    if sc.time_scope == "step" and len(occ) > 1:
-        raise NotImplementedError(f"scene {sc.scene_id}: step-scoped bounds in counted scenes")
-
-
 def counted_runs(events: DataFrame, scenes: Sequence[Scene],
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -163,8 +151,6 @@ def counted_runs(events: DataFrame, scenes: Sequence[Scene],
     rows and the "did not" event rows (`marks`, numbered by `seg`).
     """
     counted = [s for s in scenes if s.structure == "counted"]
-    for sc in counted:
-        _check_supported(sc)
     rows = _counted_rows(events, counted, bucket_seconds)
     absent = F.coalesce(_step_value(counted, lambda sc, i, st: (not st.occurs) or None),
                         F.lit(False))
@@ -192,7 +178,12 @@ def counted_runs(events: DataFrame, scenes: Sequence[Scene],
 
 
 def _shape(sc: Scene) -> str:
+    """How a counted scene is matched; `chain` covers all that the others do not."""
     occ = [i for i, st in enumerate(sc.steps) if st.occurs]
+    trailing = not sc.steps[-1].occurs
+    if len(occ) > 2 or (trailing and len(occ) == 2) or (
+            sc.time_scope == "step" and (trailing or len(occ) == 2)):
+        return "chain"
     if len(occ) == 1:
         return "absence" if not sc.steps[-1].occurs else "single"
     return "adjacent" if sc.steps[occ[1]].adjacent else "pair"
@@ -334,18 +325,22 @@ def counted_match_starts(events: DataFrame, scenes: Sequence[Scene], as_of=None,
                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Counted-scene matches per first run: scene_id, member_id, start_ts, matches."""
     shapes = _shapes(scenes)
-    counted = [sc for group in shapes.values() for sc in group]
-    if not counted:
+    if not shapes:
         return _empty_starts(events)
-    runs, _, marks = counted_runs(events, counted, bucket_seconds)
+    chains = shapes.pop("chain", [])
+    if as_of is None and any(not sc.steps[-1].occurs for sc in scenes):
+        as_of = latest_event_time(events)
     parts = []
+    if chains:
+        parts.append(chain_starts(events, chains, as_of, bucket_seconds))
+    if shapes:
+        runs, _, marks = counted_runs(events, [sc for group in shapes.values() for sc in group],
+                                      bucket_seconds)
     one = F.lit(1).cast("long").alias("matches")
     if "single" in shapes:
         parts.append(single_run_matches(runs, shapes["single"])
                      .select("scene_id", "member_id", "start_ts", one))
     if "absence" in shapes:
-        if as_of is None:
-            as_of = latest_event_time(events)
         parts.append(absence_matches(runs, marks, shapes["absence"], as_of)
                      .select("scene_id", "member_id", "start_ts", one))
     if "adjacent" in shapes:
@@ -407,6 +402,11 @@ def run_matches(events: DataFrame, scenes: Sequence[Scene], as_of=None,
     """
     shapes = _shapes(scenes)
     counted = [sc for group in shapes.values() for sc in group]
+    if not counted:
+        return events.select(F.lit(None).cast("long").alias("scene_id"), "member_id",
+                             F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"),
+                             F.array().cast("array<struct<step:int,seq:bigint,ts:timestamp>>")
+                             .alias("events")).where(F.lit(False))
     runs, ranked, marks = counted_runs(events, counted, bucket_seconds)
 
     def n_of(step_col: str) -> Column:
@@ -422,8 +422,8 @@ def run_matches(events: DataFrame, scenes: Sequence[Scene], as_of=None,
     key = ["scene_id", "member_id", "rank"]
     out = []
     for shape, group in shapes.items():
-        if shape == "pair":
-            raise NotImplementedError("events of non-adjacent run pairs are not enumerated")
+        if shape in ("pair", "chain"):
+            raise NotImplementedError("matches of runs that need not be adjacent are counted, not listed")
         if shape == "single":
             m = single_run_matches(runs, group).withColumn("_n", n_of("step"))
             ev = _run_events(m, ranked, key, [("step", "rank", F.col("_n"))])
@@ -463,6 +463,8 @@ def hit_starts(events: DataFrame, scenes: Sequence[Scene], as_of=None,
     if any(sc.structure == "counted" for sc in scenes):
         parts.append(counted_match_starts(events, scenes, as_of, bucket_seconds)
                      .withColumnRenamed("matches", "hits"))
+    if not parts:
+        return _empty_starts(events).withColumnRenamed("matches", "hits")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
