@@ -67,6 +67,22 @@ def strict_matches(events: DataFrame, scenes: Sequence[Scene], carry: Sequence[s
     `carry` names event columns reported for the first matched event.
     """
     strict = [s for s in scenes if s.structure == "strict"]
+    grouped = _strict_attempts(events, strict, carry, bucket_seconds)
+
+    def accept(sc: Scene) -> Column:
+        return (F.col("_n") == len(sc.steps)) & (steps_reached(sc) == len(sc.steps))
+
+    matched = grouped.where(_by_scene(strict, accept))
+    out = [F.col("scene_id"), F.col("member_id"),
+           F.col("events")[0]["ts"].alias("start_ts"),
+           F.element_at("events", -1)["ts"].alias("end_ts"), F.col("events")]
+    out += [F.col("_first")[c].alias(c) for c in carry]
+    return matched.select(*out)
+
+
+def _strict_attempts(events: DataFrame, strict: Sequence[Scene], carry: Sequence[str],
+                     bucket_seconds: int) -> DataFrame:
+    """Per scene and position where a match could start: the events that fit its steps from there."""
     pairs = [(sc.scene_id, i, st.predicate()) for sc in strict for i, st in enumerate(sc.steps)]
     tagged = events.select("member_id", "ts", "seq", *carry, _tags(pairs).alias("_tags"))
     positioned = with_positions(tagged, bucket_seconds=bucket_seconds)
@@ -80,26 +96,43 @@ def strict_matches(events: DataFrame, scenes: Sequence[Scene], carry: Sequence[s
     if carry:
         first = F.when(F.col("step") == 1, F.struct(*carry))
         aggs.append(F.first(first, ignorenulls=True).alias("_first"))
-    grouped = rows.groupBy("scene_id", "member_id", "_start").agg(*aggs)
+    return rows.groupBy("scene_id", "member_id", "_start").agg(*aggs)
 
-    def accept(sc: Scene) -> Column:
-        k = len(sc.steps)
-        ev = F.col("events")
-        ok = F.col("_n") == F.lit(k)
-        if sc.time_scope == "scene" and sc.bound is not None:
-            ok = ok & (_span(F.element_at(ev, k)["ts"], ev[0]["ts"]) < F.lit(sc.bound))
-        if sc.time_scope == "step":
-            for i, st in enumerate(sc.steps[:-1]):
-                if st.bound is not None:
-                    ok = ok & (_span(ev[i + 1]["ts"], ev[i]["ts"]) < F.lit(st.bound))
-        return ok
 
-    matched = grouped.where(_by_scene(strict, accept))
-    out = [F.col("scene_id"), F.col("member_id"),
-           F.col("events")[0]["ts"].alias("start_ts"),
-           F.element_at("events", -1)["ts"].alias("end_ts"), F.col("events")]
-    out += [F.col("_first")[c].alias(c) for c in carry]
-    return matched.select(*out)
+def steps_reached(sc: Scene) -> Column:
+    """How many first steps of a strict scene the ordered `events` of an attempt fill within its bounds."""
+    ev = F.col("events")
+    reached = F.lit(0)
+    for i, st in reversed(list(enumerate(sc.steps))):
+        fits = F.get(ev, F.lit(i))["step"] == i + 1
+        earlier, limit = (0, sc.bound) if sc.time_scope == "scene" else (i - 1, sc.steps[i - 1].bound)
+        if i and limit is not None:
+            fits = fits & (_span(F.get(ev, F.lit(i))["ts"], F.get(ev, F.lit(earlier))["ts"]) < limit)
+        reached = F.when(fits, F.greatest(F.lit(i + 1), reached)).otherwise(i)
+    return reached
+
+
+def scene_funnel(events: DataFrame, scenes: Sequence[Scene],
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Attempts at each strict scene that reach each step, and the members who made them.
+
+    One row per scene and step, also where nothing gets there.
+    """
+    strict = [s for s in scenes if s.structure == "strict"]
+    all_steps = events.sparkSession.createDataFrame(
+        [(sc.scene_id, i + 1) for sc in strict for i in range(len(sc.steps))], "scene_id long, step int")
+    reached = F.coalesce(*[F.when(F.col("scene_id") == sc.scene_id, steps_reached(sc)) for sc in strict],
+                         F.lit(0))
+    # Summed per member and depth first, so a member's attempts are few rows from there on.
+    depths = (_strict_attempts(events, strict, (), bucket_seconds)
+              .select("scene_id", "member_id", reached.alias("_depth")).where("_depth > 0")
+              .groupBy("scene_id", "member_id", "_depth").agg(F.count(F.lit(1)).alias("_n")))
+    per_member = (depths.select("scene_id", "member_id", "_n",
+                                F.explode(F.sequence(F.lit(1), "_depth")).alias("step"))
+                  .groupBy("scene_id", "step", "member_id").agg(F.sum("_n").alias("_n")))
+    counts = per_member.groupBy("scene_id", "step").agg(
+        F.sum("_n").alias("attempts"), F.count(F.lit(1)).alias("members"))
+    return all_steps.join(counts, ["scene_id", "step"], "left").fillna(0, ["attempts", "members"])
 
 
 def match_detail(matches: DataFrame) -> DataFrame:

@@ -25,6 +25,10 @@ def scenes(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_scenes(spark, tables.table_path(base, "scenes"))
 
 
+def long_scenes(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_scenes(spark, tables.table_path(base, "long_scenes"))
+
+
 def records(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_raw_messages(spark, tables.table_path(base, "raw_messages"))
 

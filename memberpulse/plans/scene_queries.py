@@ -95,3 +95,26 @@ def scene_hit_counts_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def hit_rows_as_json(spark: SparkSession, base: str) -> DataFrame:
     return _hit_json(ops.hit_rows(_all_hits(spark, base)))
+
+
+def scene_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """How far members get through each strict scene."""
+    return ops.scene_funnel(inputs.events(spark, base), _scenes(spark, base))
+
+
+def _long_scene_counts(spark: SparkSession, base: str, closed_by_absence: bool) -> DataFrame:
+    scenes = [sc for sc in compile_scenes(inputs.long_scenes(spark, base))
+              if sc.structure == "counted" and sc.steps[-1].occurs != closed_by_absence]
+    starts = ops.counted_match_starts(inputs.events(spark, base), scenes)
+    return starts.groupBy("scene_id", "member_id").agg(
+        F.sum("matches").cast("long").alias("matches"))
+
+
+def counted_scene_long(spark: SparkSession, base: str) -> DataFrame:
+    """Match counts of the longer counted scenes that end in something done."""
+    return _long_scene_counts(spark, base, closed_by_absence=False)
+
+
+def absence_after_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Match counts of the longer counted scenes that end in something not done in time."""
+    return _long_scene_counts(spark, base, closed_by_absence=True)

@@ -47,6 +47,21 @@ def test_hit_rows_match_hit_counts(spark):
     assert spark_rows(counts) == spark_rows(scene_queries.multi_scene_hits(spark, base))
 
 
+def test_scene_funnel_ends_in_the_hits(spark):
+    base = data_dir("sf0.01")
+    funnel = scene_queries.scene_funnel(spark, base).collect()
+    reached = {(r.scene_id, r.step): (r.attempts, r.members) for r in funnel}
+    assert all(n <= m for (scene, step), now in reached.items() if step > 1
+               for n, m in zip(now, reached[scene, step - 1]))
+    last = {scene: max(s for i, s in reached if i == scene) for scene, _ in reached}
+    hits = {r.scene_id: r.hits for r in scene_queries.multi_scene_hits(spark, base)
+            .groupBy("scene_id").agg(F.sum("hits").alias("hits")).collect()}
+    assert {i: reached[i, s][0] for i, s in last.items()} == {i: hits.get(i, 0) for i in last}
+    # The first step needs no earlier event, so it is a plain count of events of its type.
+    logins = inputs.events(spark, base).where("event_type = 'login'")
+    assert reached[2, 1] == (logins.count(), logins.select("member_id").distinct().count())
+
+
 def test_lifetime_peak_at_least_latest(spark):
     life = scoring_queries.lifetime_peak_and_latest(spark, data_dir(BASE))
     assert life.where("peak_score < latest_score").count() == 0
