@@ -200,3 +200,25 @@ def upsert_current_scores(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
         .otherwise(F.col("score")).alias("score"),
         F.when(F.col("_new_score").isNotNull(), F.col("_new_at"))
         .otherwise(F.col("updated_at")).alias("updated_at"))
+
+
+def add_new_events(saved: DataFrame, arrived: DataFrame, rules: DataFrame,
+                   base: int = BASE_SCORE) -> DataFrame:
+    """Saved scores continued with the events that arrived after each was saved.
+
+    `arrived` are canonical events with their `ingest_time`. Keys without a
+    saved score start at `base`. Adding the same events again changes nothing.
+    """
+    # Summed per arrival time before the join, which then moves fewer rows of a busy member.
+    points = (arrived.select("member_id", "event_type", "ingest_time").join(rule_totals(rules), "event_type")
+              .groupBy("model_id", "member_id", "ingest_time")
+              .agg(F.sum("points").alias("_points")))
+    known = saved.select("model_id", "member_id", F.col("updated_at").alias("_saved_at"))
+    new = (points.join(known, ["model_id", "member_id"], "left")
+           .where(F.col("_saved_at").isNull() | (F.col("ingest_time") > F.col("_saved_at")))
+           .groupBy("model_id", "member_id")
+           .agg(F.sum("_points").alias("_points"), F.max("ingest_time").alias("_at")))
+    return saved.join(new, ["model_id", "member_id"], "full_outer").select(
+        "model_id", "member_id",
+        (F.coalesce("score", F.lit(base).cast("long")) + F.coalesce("_points", F.lit(0))).alias("score"),
+        F.coalesce("_at", "updated_at").alias("updated_at"))

@@ -15,7 +15,7 @@ from memberpulse.operators import scenes as scene_ops
 from memberpulse.operators import scoring
 from memberpulse.sources import sinks, tables
 from memberpulse.sources.events import canonical_events, event_rejects
-from memberpulse.sources.messages import encode_events
+from memberpulse.sources.messages import encode_events, reject_messages
 from memberpulse.sources.scenes import compile_scenes, validate_scenes
 
 
@@ -70,11 +70,23 @@ def current_score_job(spark: SparkSession, events_path: str, rules_path: str,
     """
     raw = tables.read_behavior_events(spark, events_path)
     rules = tables.read_score_rules(spark, rules_path)
-    snapshot = tables.read_score_snapshot(spark, table_path)
-    merged = scoring.upsert_current_scores(
-        snapshot, scoring.latest_scores(canonical_events(raw), rules))
-    sinks.replace_table(spark, merged, table_path)
-    return tables.read_score_snapshot(spark, table_path)
+    saved = tables.read_score_snapshot(spark, sinks.current_path(spark, table_path))
+    merged = scoring.upsert_current_scores(saved, scoring.latest_scores(canonical_events(raw), rules))
+    return tables.read_score_snapshot(spark, sinks.replace_table(spark, merged, table_path))
+
+
+def score_load_job(spark: SparkSession, events_path: str, rules_path: str, table_path: str,
+                   quarantine_path: str) -> DataFrame:
+    """Continue the saved scores at `table_path` with the events received since.
+
+    Unusable rows go to the quarantine table. Rerunning adds nothing twice.
+    """
+    raw = tables.read_behavior_events(spark, events_path)
+    sinks.write_table(event_rejects(raw), quarantine_path)
+    saved = tables.read_score_snapshot(spark, sinks.current_path(spark, table_path))
+    loaded = scoring.add_new_events(saved, canonical_events(raw, ("ingest_time",)),
+                                    tables.read_score_rules(spark, rules_path))
+    return tables.read_score_snapshot(spark, sinks.replace_table(spark, loaded, table_path))
 
 
 def _paths(base: str) -> dict[str, str]:
@@ -100,3 +112,39 @@ def event_publish_run(spark: SparkSession, base: str) -> DataFrame:
     """The publish job on a table folder, writing text lines to a fresh run folder."""
     p, out = _paths(base), run_folder(spark, "publish")
     return event_publish_job(spark, p["behavior_events"], f"{out}/events")
+
+
+def _own_score_table(spark: SparkSession, snapshot_path: str, out: str) -> str:
+    """A copy of the saved scores that a run may replace."""
+    sinks.replace_table(spark, tables.read_score_snapshot(spark, snapshot_path), f"{out}/scores")
+    return f"{out}/scores"
+
+
+def current_score_run(spark: SparkSession, base: str) -> DataFrame:
+    """The current-score job on a copy of the folder's saved scores."""
+    p, out = _paths(base), run_folder(spark, "current-scores")
+    return current_score_job(spark, p["behavior_events"], p["score_rules"],
+                             _own_score_table(spark, p["score_snapshot"], out))
+
+
+def score_load_run(spark: SparkSession, base: str) -> DataFrame:
+    """The score load job on a copy of the folder's saved scores."""
+    p, out = _paths(base), run_folder(spark, "score-load")
+    return score_load_job(spark, p["behavior_events"], p["score_rules"],
+                          _own_score_table(spark, p["score_snapshot"], out), f"{out}/quarantine")
+
+
+def event_quarantine_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write landed rows that cannot be events to a quarantine table, and read it."""
+    rejects = event_rejects(tables.read_behavior_events(spark, _paths(base)["behavior_events"]))
+    out = f"{run_folder(spark, 'events')}/quarantine"
+    sinks.write_table(rejects, out)
+    return spark.read.schema(rejects.schema).parquet(out)
+
+
+def message_quarantine_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write topic records that cannot be decoded to a quarantine table, and read it."""
+    rejects = reject_messages(tables.read_raw_messages(spark, _paths(base)["raw_messages"]))
+    out = f"{run_folder(spark, 'messages')}/quarantine"
+    sinks.write_table(rejects, out)
+    return spark.read.schema(rejects.schema).parquet(out)

@@ -48,24 +48,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Overwrite the table at `path` with `df`, even when `df` reads `path` itself.
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the whole versions of the table at `path`, oldest first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)]
+    return sorted(int(n.removeprefix("version-")) for n in names if n.startswith("version-")
+                  and fs.exists(hadoop.Path(f"{path}/{n}/_SUCCESS")))
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where the files of the table at `path` lie now: its newest whole version.
+
+    A table that was never replaced has no versions; its files lie at `path`.
+    """
+    versions = _versions(spark, path)
+    return f"{path}/version-{versions[-1]}" if versions else path
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str, version: int | None = None) -> str:
+    """Write `df` as the next version of the table at `path`; `df` may read the table itself.
 
-    The result is first materialised in a staging folder under the shared
-    checkpoint folder, which cuts the lineage to the old files; the staging
-    copy is then written over `path`. A rerun with the same input writes the
-    same table.
+    Readers go on with the version before until the new one is whole, so an
+    interrupted run changes nothing. Older versions stay for whoever still
+    reads them. Give `version` to write the same one again on a retry.
     """
-    stage = f"{checkpoint_root(spark)}/staging-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(df.schema).parquet(stage)
-    staged.write.mode("overwrite").parquet(path)
-    _remove_own_folder(spark, stage)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created (through the Hadoop FS API)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    if version is None:
+        version = max(_versions(spark, path), default=0) + 1
+    target = f"{path}/version-{version}"
+    df.write.mode("overwrite").parquet(target)
+    return target
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run created (through the Hadoop FS API)."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -6,7 +6,8 @@ last few released events (enough for the longest strict scene), and for each
 counted scene the runs still able to complete a match. Once the watermark
 passes an event it is released in `(ts, seq)` order and every match that ends
 at it is emitted; "did not" scenes wait for their deadline, an event-time
-timer.
+timer. A row that arrives behind what its member has already released cannot be
+put in order any more: it takes part in no match and is reported as `late`.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ class SceneMatcher(StatefulProcessor):
         if self.memory.exists():
             pos, blob = self.memory.get()
             return int(pos), json.loads(blob)
-        return 0, {"tail": [], "scenes": {}}
+        return 0, {"tail": [], "scenes": {}, "released": None}
 
     def _save(self, pos: int, mem: dict) -> None:
         self.memory.update((pos, json.dumps(mem)))
@@ -68,16 +69,24 @@ class SceneMatcher(StatefulProcessor):
     # -- input ---------------------------------------------------------------
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        items = []
+        released = self._load()[1]["released"]
+        items, late = [], []
         first = None
         for pdf in rows:
             for us, seq, tags in zip(pdf["us"].tolist(), pdf["seq"].tolist(), pdf["tags"]):
+                if released is not None and [int(us), int(seq)] <= released:
+                    late.append((int(us), int(seq)))
+                    continue
                 items.append((int(us), int(seq), ",".join(str(int(t)) for t in tags)))
                 first = us if first is None else min(first, us)
         if items:
             self.pending.appendList(items)
             self.handle.registerTimer(int(first) // 1000 + 1)
-        return iter([])
+        if late:
+            yield pd.DataFrame({
+                "kind": "late", "scene_id": pd.Series([None] * len(late), dtype="Int64"), "member_id": key[0],
+                "start_us": [us for us, _ in late], "end_us": [us for us, _ in late], "hits": 0,
+                "ev_step": None, "ev_seq": [[seq] for _, seq in late], "ev_us": [[us] for us, _ in late]})
 
     # -- release -------------------------------------------------------------
     def handleExpiredTimer(self, key, timerValues: TimerValues,
@@ -98,6 +107,8 @@ class SceneMatcher(StatefulProcessor):
                 if spec["shape"] != "strict":
                     self._counted(member, mem, spec, ev, tagset, out)
             mem["tail"] = (mem["tail"] + [ev])[-self.tail_len:] if self.tail_len else []
+        if ready:
+            mem["released"] = [int(ready[-1][0]), int(ready[-1][1])]
         self.pending.clear()
         if rest:
             self.pending.appendList([(int(a), int(b), c) for a, b, c in rest])
@@ -150,7 +161,7 @@ class SceneMatcher(StatefulProcessor):
                 elif spec["shape"] == "absence" and within:
                     st["waiting"].append({"start": start_us, "deadline": start_us + bound,
                                           "seq": [r[2] for r in run], "us": [r[1] for r in run]})
-                    self.handle.registerTimer((start_us + bound) // 1000)
+                    self.handle.registerTimer((start_us + bound) // 1000 + 1)
                 elif spec["shape"] in ("pair", "adjacent"):
                     st["runs"].append([run[0][0], start_us, pos])
         if spec["shape"] in ("pair", "adjacent") and b_tag is not None and b_tag in tagset:
@@ -219,7 +230,7 @@ class SceneMatcher(StatefulProcessor):
                 continue
             keep = []
             for w in st["waiting"]:
-                if w["deadline"] <= wm_us:
+                if w["deadline"] < wm_us:
                     n = len(w["seq"])
                     out.append(("absence", spec["scene_id"], member, w["start"], w["deadline"],
                                 1, [1] * n, w["seq"], w["us"]))
