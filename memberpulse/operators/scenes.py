@@ -16,8 +16,10 @@ type" and "first event of type X after p" into equi-joins and groups on
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from memberpulse.operators.ordered import DEFAULT_BUCKET_SECONDS, running_total,
 from memberpulse.operators.run_chains import chain_starts
 from memberpulse.sources.scenes import Scene
 
+_log = logging.getLogger(__name__)
+
 MATCH_COLUMNS = ["scene_id", "member_id", "start_ts", "end_ts", "events"]
 
 
@@ -481,13 +485,28 @@ def run_matches(events: DataFrame, scenes: Sequence[Scene], as_of=None,
     return result
 
 
+def resolvable_scenes(events: DataFrame, scenes: Sequence[Scene]) -> list[Scene]:
+    """The scenes whose conditions can be read on these events; the others are logged and left out."""
+    good = []
+    for sc in scenes:
+        try:
+            if any(condition for st in sc.steps for _, condition in st.alternatives):
+                events.select(*[st.predicate() for st in sc.steps])
+            good.append(sc)
+        except (AnalysisException, ParseException) as error:
+            _log.warning("scene %s is not evaluated: %s", sc.scene_id, error)
+    return good
+
+
 def hit_starts(events: DataFrame, scenes: Sequence[Scene], as_of=None,
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Hits of all scenes as (scene_id, member_id, start_ts, hits) rows.
 
     Strict matches give one row each; counted scenes give one row per first
-    run with its number of matches.
+    run with its number of matches. Scenes are independent: one whose condition
+    does not fit the events is left out.
     """
+    scenes = resolvable_scenes(events, scenes)
     parts = []
     if any(sc.structure == "strict" for sc in scenes):
         parts.append(strict_matches(events, scenes, bucket_seconds=bucket_seconds)

@@ -86,3 +86,13 @@ def test_scenes_without_events_or_definitions(spark):
     table = compile_scenes(scenes(spark, SCENES))
     assert ops.hit_starts(events(spark, []), table).count() == 0
     assert ops.hit_starts(events(spark, [("m", "a", 1, 1)]), []).count() == 0
+
+
+def test_a_condition_that_does_not_fit_stops_only_its_own_scene(spark):
+    table = scenes(spark, [
+        (1, "strict", "scene", [step("a"), step("b")]),
+        (2, "strict", "scene", [step("a", condition="no_such_column > 1"), step("b")]),
+        (3, "strict", "scene", [step("a", condition="money >"), step("b")]),
+        (4, "strict", "scene", [step("a", condition="money is null"), step("b")])])
+    rows = events(spark, [("m", "a", 1, 1), ("m", "b", 2, 2)])
+    assert sorted(r.scene_id for r in ops.hit_starts(rows, compile_scenes(table)).collect()) == [1, 4]
