@@ -149,3 +149,18 @@ SELECT coalesce(l.model_id, s.model_id) AS model_id, coalesce(l.member_id, s.mem
        CASE WHEN l.score IS NOT NULL THEN l.last_ts ELSE CAST(s.updated_at AS TIMESTAMP) END AS updated_at
 FROM score_snapshot s FULL OUTER JOIN latest l
   ON s.model_id = l.model_id AND s.member_id = l.member_id"""
+
+SCORE_LOAD_SQL = """
+WITH points AS (
+  SELECT r.model_id, e.member_id, e.ingest_time, r.points
+  FROM behavior_events e JOIN score_rules r USING (event_type)
+  WHERE e.member_id IS NOT NULL AND e.created_time IS NOT NULL),
+saved AS (SELECT DISTINCT * FROM score_snapshot),
+new AS (
+  SELECT p.model_id, p.member_id, sum(p.points) AS points, max(p.ingest_time) AS at
+  FROM points p LEFT JOIN saved s USING (model_id, member_id)
+  WHERE s.updated_at IS NULL OR p.ingest_time > s.updated_at GROUP BY ALL)
+SELECT model_id, member_id, (coalesce(s.score, 10) + coalesce(n.points, 0))::BIGINT AS score,
+       coalesce(n.at, s.updated_at) AS updated_at
+FROM saved s FULL JOIN new n USING (model_id, member_id)
+"""

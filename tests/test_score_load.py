@@ -9,27 +9,13 @@ from pyspark.sql import functions as F
 
 from memberpulse.operators import scoring
 from memberpulse.plans import inputs
+from memberpulse.plans.scoring_sql import SCORE_LOAD_SQL
 from memberpulse.sources import sinks
 from memberpulse.sources.events import canonical_events
 from memberpulse.streaming.lateness import late_rows
 from tests.conftest import data_dir
 from tests.oracle import duck, spark_rows
 
-SCORE_LOAD_SQL = """
-WITH points AS (
-  SELECT r.model_id, e.member_id, e.ingest_time, r.points
-  FROM behavior_events e JOIN score_rules r USING (event_type)
-  WHERE e.member_id IS NOT NULL AND e.created_time IS NOT NULL),
-saved AS (SELECT DISTINCT * FROM score_snapshot),
-new AS (
-  SELECT p.model_id, p.member_id, sum(p.points) AS points, max(p.ingest_time) AS at
-  FROM points p LEFT JOIN saved s USING (model_id, member_id)
-  WHERE s.updated_at IS NULL OR p.ingest_time > s.updated_at GROUP BY ALL)
-SELECT model_id, member_id, (coalesce(s.score, 10) + coalesce(n.points, 0))::BIGINT,
-       coalesce(n.at, s.updated_at)
-FROM saved s FULL JOIN new n USING (model_id, member_id)
-"""
-
 
 def test_scores_go_on_from_where_they_were_saved(spark, scratch_dir):
     for folder in ("sf0.01", "odd"):
