@@ -62,13 +62,14 @@ def _span(later: Column, earlier: Column) -> Column:
 
 
 def strict_matches(events: DataFrame, scenes: Sequence[Scene], carry: Sequence[str] = (),
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, end_pos: bool = False) -> DataFrame:
     """All matches of the strict scenes, overlaps and identical rows kept.
 
     A match of k steps is k consecutive events of one member whose i-th event
     meets step i. Scene scope: last ts minus first ts is below the first
     step's bound. Step scope: each gap is below the earlier step's bound.
-    `carry` names event columns reported for the first matched event.
+    `carry` names event columns reported for the first matched event;
+    `end_pos` adds the last one's position among the member's events.
     """
     strict = [s for s in scenes if s.structure == "strict"]
     grouped = _strict_attempts(events, strict, carry, bucket_seconds)
@@ -81,6 +82,8 @@ def strict_matches(events: DataFrame, scenes: Sequence[Scene], carry: Sequence[s
            F.col("events")[0]["ts"].alias("start_ts"),
            F.element_at("events", -1)["ts"].alias("end_ts"), F.col("events")]
     out += [F.col("_first")[c].alias(c) for c in carry]
+    if end_pos:
+        out.append((F.col("_start") + F.size("events") - 1).alias("end_pos"))
     return matched.select(*out)
 
 

@@ -10,13 +10,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberpulse.operators import scenes as scene_ops
 from memberpulse.operators import scoring
 from memberpulse.sources import sinks, tables
 from memberpulse.sources.events import canonical_events, event_rejects
-from memberpulse.sources.messages import encode_events, reject_messages
+from memberpulse.sources.messages import (classify_messages, encode_events, event_file_rows, reject_messages,
+                                          rejects_classified)
 from memberpulse.sources.scenes import compile_scenes, validate_scenes
+from memberpulse.sources.schemas import BEHAVIOR_EVENTS
+from memberpulse.streaming.jobs import scene_alert_job
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -89,6 +93,27 @@ def score_load_job(spark: SparkSession, events_path: str, rules_path: str, table
     return tables.read_score_snapshot(spark, sinks.replace_table(spark, loaded, table_path))
 
 
+def topic_landing_job(spark: SparkSession, records_path: str, output_path: str, quarantine_path: str) -> DataFrame:
+    """Land captured topic records as event files by `event_date`, each record once.
+
+    The files carry the record's topic besides the event columns; with `seq` it
+    names the record. A run adds only records that are not there yet, so landing
+    them again, or going on after a run that broke off, adds nothing twice. Of
+    the landed files, only dates that the new records have are looked at.
+    Records that cannot be decoded go to the quarantine table.
+    """
+    classified = classify_messages(tables.read_raw_messages(spark, records_path))
+    new = event_file_rows(classified, ("topic",)).dropDuplicates(["topic", "seq"])
+    spark.createDataFrame([], new.schema).write.mode("append").partitionBy("event_date").parquet(output_path)
+    landed = spark.read.schema(new.schema).parquet(output_path)
+    first, last = event_file_rows(classified).agg(F.min("event_date"), F.max("event_date")).first()
+    there = landed.where(F.col("event_date").between(first, last) | F.col("event_date").isNull()).select("topic", "seq")
+    (new.join(there, ["topic", "seq"], "left_anti").select(*new.columns).hint("rebalance", "event_date")
+     .write.mode("append").partitionBy("event_date").parquet(output_path))
+    sinks.write_table(rejects_classified(classified), quarantine_path)
+    return spark.read.schema(new.schema).parquet(output_path).select(*BEHAVIOR_EVENTS.names)
+
+
 def _paths(base: str) -> dict[str, str]:
     return {n: tables.table_path(base, n) for n in
             ("behavior_events", "raw_messages", "score_rules", "scenes", "score_snapshot")}
@@ -108,6 +133,21 @@ def scene_file_run(spark: SparkSession, base: str) -> DataFrame:
                           f"{out}/scene_hits", f"{out}/scene_report")
 
 
+def topic_landing_run(spark: SparkSession, base: str) -> DataFrame:
+    """The landing job on a table folder's records, writing event files to a fresh run folder."""
+    out = run_folder(spark, "landing")
+    return topic_landing_job(spark, _paths(base)["raw_messages"], f"{out}/events", f"{out}/quarantine")
+
+
+def scene_alert_run(spark: SparkSession, base: str) -> DataFrame:
+    """The alert job with a table folder's records as its stream, writing to a fresh run folder."""
+    p, out = _paths(base), run_folder(spark, "alerts")
+    # A pattern, because a stream of files takes a folder or a pattern but no single file.
+    records = tables.stream_table(spark, tables.table_path(base, "raw_messages*"), "raw_messages")
+    return scene_alert_job(spark, records, p["score_rules"], p["scenes"], f"{out}/alerts",
+                           f"{out}/events", f"{out}/quarantine", f"{out}/checkpoint")
+
+
 def event_publish_run(spark: SparkSession, base: str) -> DataFrame:
     """The publish job on a table folder, writing text lines to a fresh run folder."""
     p, out = _paths(base), run_folder(spark, "publish")

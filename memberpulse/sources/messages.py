@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberpulse.functions import epoch_millis_to_ts
+from memberpulse.sources.schemas import BEHAVIOR_EVENTS
 
 # Kafka offsets fit in 48 bits; the partition fills the bits above them.
 OFFSET_BITS = 48
@@ -91,7 +92,8 @@ def classify_messages(records: DataFrame) -> DataFrame:
     return _parsed(records).withColumn("_reason", _reason())
 
 
-def _decoded_columns(seq: Column) -> list[Column]:
+def decoded_columns(seq: Column) -> list[Column]:
+    """Canonical event columns of `classify_messages` output; meaningful where `_reason` is null."""
     p = F.col("_payload")
     money = _field(p, "$.money")
     return [
@@ -120,7 +122,7 @@ def decode_classified(classified: DataFrame, seq_from_payload: bool = False,
         seq = F.try_variant_get(F.col("_payload"), "$.seq", "bigint")
     else:
         seq = record_seq()
-    return classified.where(F.col("_reason").isNull()).select(*_decoded_columns(seq), *extra)
+    return classified.where(F.col("_reason").isNull()).select(*decoded_columns(seq), *extra)
 
 
 def rejects_classified(classified: DataFrame) -> DataFrame:
@@ -129,6 +131,31 @@ def rejects_classified(classified: DataFrame) -> DataFrame:
         "value", F.col("_reason").alias("reason"))
 
 
+def event_file_rows(classified: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Decodable rows of `classify_messages` output in the columns of landed event files.
+
+    `event_date` is the UTC date of the event time, whatever date the payload names.
+    """
+    p = F.col("_payload")
+    made = {c.name: _text(p, c.name) for c in BEHAVIOR_EVENTS if c.dataType.typeName() == "string"}
+    made |= {name: F.when(_is_integer(_field(p, f"$.{field}")), F.try_variant_get(p, f"$.{field}", "bigint"))
+             for name, field in (("source_id", "sourceId"), ("stay", "stay"))}
+    money = _field(p, "$.money")
+    time = F.try_variant_get(F.col("_time"), "$", "bigint")
+    day = F.floor(time / F.lit(86_400_000)).try_cast("int")
+    made |= {
+        "seq": record_seq(),
+        "member_id": F.try_variant_get(F.col("_member"), "$", "string"),
+        "event_type": F.try_variant_get(F.col("_type"), "$", "string"),
+        "created_time": time,
+        "event_date": F.date_add(F.lit("1970-01-01").cast("date"), day).cast("string"),
+        "money": F.when(_is_number(money), F.try_variant_get(money, "$", "decimal(18,2)")),
+        "ingest_time": F.col("kafka_time"),
+    }
+    return classified.where(F.col("_reason").isNull()).select(
+        *[made[name].alias(name) for name in BEHAVIOR_EVENTS.names], *extra)
+
+
 def decode_messages(records: DataFrame, seq_from_payload: bool = False,
                     extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Topic records to canonical events; undecodable records are left out.

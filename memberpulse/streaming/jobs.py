@@ -8,15 +8,17 @@ quarantine sink instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql import DataFrame
-
 from memberpulse.operators import scoring
-from memberpulse.sources import tables
+from memberpulse.operators.alerts import scene_alerts
+from memberpulse.sources import sinks, tables
+from memberpulse.sources.scenes import compile_scenes
 from memberpulse.sources.schemas import SCORE_RULES
 from memberpulse.streaming import scoring as streams
+from memberpulse.streaming.records import read_decoded, start_decode
+from memberpulse.streaming.scenes import snapshot_scenes
 from memberpulse.streaming.scoring import DEFAULT_LATENESS
 
 
@@ -35,20 +37,20 @@ def _quarantine(rejects, out: str, checkpoint: str, available_now: bool) -> Stre
     return streams._start(rejects, out, checkpoint, available_now=available_now)
 
 
-def scoring_stream_job(spark: SparkSession, records_path: str, rules_path: str, out: str,
+def scoring_stream_job(spark: SparkSession, records: DataFrame, rules_path: str, out: str,
                        quarantine: str, checkpoint: str, routing: str = "by_type",
                        window_seconds: int | None = 5, lateness: str = DEFAULT_LATENESS,
-                       max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> list[StreamingQuery]:
     """Topic records to peak scores (or running scores with `window_seconds=None`).
 
+    `records` is a stream of captured records: a live topic or landed files.
     Rules are snapshotted when the query starts. Finished windows are
     appended once; records that cannot be decoded go to `quarantine`, and
     with addressed routing, events naming no known model go to
     `quarantine/unknown_model`.
     """
     rules = snapshot_rules(spark, rules_path, checkpoint)
-    events, rejects = streams.record_stream(spark, records_path, lateness, max_files_per_trigger)
+    events, rejects = streams.record_stream(records, lateness)
     queries = [
         streams.start_scoring(spark, events, rules, out, f"{checkpoint}/scores", routing,
                               window_seconds, available_now),
@@ -93,6 +95,24 @@ def current_score_stream(spark: SparkSession, events_path: str, rules_path: str,
     return streams.start_latest(spark, events, rules, out, checkpoint, snapshot, available_now)
 
 
+def scene_alert_job(spark: SparkSession, records: DataFrame, rules_path: str, scenes_path: str, out: str,
+                    landed: str, quarantine: str, checkpoint: str) -> DataFrame:
+    """Topic records to scene alerts: each strict match with the member's scores at that moment.
+
+    A run decodes what has arrived on the stream `records` since the last run
+    into the event table `landed`, then replaces the alert table at `out` by the
+    alerts of all events so far. So each alert is there once, and an event that
+    comes late still counts in its place. Records that cannot be decoded go to
+    `quarantine`. All runs with one checkpoint use the rules and scenes of the
+    first; a run that was stopped goes on where it left off.
+    """
+    rules = snapshot_rules(spark, rules_path, checkpoint)
+    scenes = compile_scenes(snapshot_scenes(spark, scenes_path, checkpoint))
+    run_to_end(start_decode(records, landed, quarantine, f"{checkpoint}/records"))
+    alerts = scene_alerts(read_decoded(spark, landed), scenes, rules)
+    return spark.read.schema(alerts.schema).parquet(sinks.replace_table(spark, alerts, out))
+
+
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for `available_now` queries to finish; re-raise a failure."""
     for q in queries if isinstance(queries, list) else [queries]:
