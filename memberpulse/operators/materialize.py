@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from memberpulse.sources.sinks import checkpoint_root
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` (eagerly) when the context has a checkpoint folder.
+    """`df`, computed once and kept in the shared checkpoint folder.
 
     Used for narrow intermediates that later steps read several times: the
     plan below them runs once, and a lost executor recomputes from the
-    checkpoint, not from the source. Without a checkpoint folder the frame is
-    returned as it is (recomputed by each reader).
+    checkpoint, not from the source.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/intermediate")
     return df.checkpoint(eager=True)
