@@ -8,14 +8,19 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from memberpulse.llm.common import make_room
+
 # White space as the tokenizer's own splitting pattern sees it: Python's \s without U+001C to U+001F.
 _SPACE, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: White space and the solid text after it. No token reaches from solid text into white space.
 CHUNK = re.compile(f"{_SPACE}*{_SOLID}+|{_SPACE}+")
 _BOUNDARY = re.compile(f"(?<={_SOLID})(?={_SPACE})")
 
-#: Chunks remembered by a worker, about 100 bytes each.
-REMEMBERED = 600_000
+#: Chunks remembered by a worker, 100 to 250 bytes each. Longer ones than LONGEST characters, as in
+#: languages without spaces, are encoded each time.
+REMEMBERED, LONGEST = 600_000, 48
+#: Bytes of text that one step looks at.
+STEP = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -35,14 +40,56 @@ def segments(text: str, size: int) -> Iterator[str]:
     yield text[start:]
 
 
+def n_bytes(text: str) -> int:
+    return len(text) if text.isascii() else len(text.encode())
+
+
 def byte_balanced(chunks: Iterable[str], size: int = 200_000) -> Iterator[list[str]]:
-    """Lists of chunks with about `size` characters each."""
+    """Lists of chunks with about `size` bytes each."""
     batch, held = [], 0
     for chunk in chunks:
         batch.append(chunk)
-        held += len(chunk)
+        held += n_bytes(chunk)
         if held >= size:
             yield batch
             batch, held = [], 0
     if batch:
         yield batch
+
+
+class TokenCounter:
+    """Counts the tokens of texts. Each distinct chunk is encoded once and its length remembered."""
+
+    def __init__(self, definition: bytes):
+        self.tokenizer, self.lengths = load_tokenizer(definition), {}
+
+    @staticmethod
+    @lru_cache(maxsize=1)
+    def of(definition: bytes) -> TokenCounter:
+        """The counter of this worker."""
+        return TokenCounter(definition)
+
+    def count(self, texts: list[str]) -> list[int]:
+        totals, held, size = [0] * len(texts), [], 0
+        for i, text in enumerate(texts):
+            for part in segments(text, STEP):
+                held.append((i, CHUNK.findall(part)))
+                size += n_bytes(part)
+                if size >= STEP:
+                    self._add(held, totals)
+                    held, size = [], 0
+        self._add(held, totals)
+        return totals
+
+    def _add(self, parts: list[tuple[int, list[str]]], totals: list[int]) -> None:
+        lengths = self.lengths
+        distinct = set().union(*(chunks for _, chunks in parts))
+        make_room(lengths, len(distinct), REMEMBERED)
+        new = distinct.difference(lengths)
+        for some in byte_balanced(new):
+            lengths.update(zip(some, map(len, self.tokenizer.encode_batch(some, add_special_tokens=False))))
+        for i, chunks in parts:
+            totals[i] += sum(map(lengths.__getitem__, chunks))
+        for chunk in new:
+            if len(chunk) > LONGEST:
+                del lengths[chunk]

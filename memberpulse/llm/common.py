@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 #: Stands for a missing document id inside an operator, so such rows sort first.
 NO_ID = -(2**63)
@@ -51,6 +53,10 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema=schema)
+
+
 def row_slices(batch: pa.RecordBatch, column: int, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of a slice have about `limit` bytes (one text is never cut)."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
@@ -96,3 +102,41 @@ def running_sum(df: DataFrame, order: list[str], value: str, out: str) -> DataFr
             seen = int(upto[-1])
 
     return ordered.mapInArrow(add, schema)
+
+
+def joined_digests(rows: DataFrame, key: str, order: list[str], texts: list[str], sums: list[str]) -> DataFrame:
+    """One row for each key: `n_rows`, what the values of each text column give when joined in order, and sums.
+
+    For a text column `x` these are `x_chars` and `x_sha256` (UTF-8). A task
+    reads the sorted rows of a key one after another and holds no more than a batch.
+    """
+    names = [key, "n_rows", *(f"{x}_{part}" for x in texts for part in ("chars", "sha256")), *sums]
+    kept = rows.select(key, *order, *texts, *sums)
+    schema = pa.schema([to_arrow_schema(rows.select(key).schema).field(0),
+                        *((x, pa.string() if x.endswith("_sha256") else pa.int64()) for x in names[1:])])
+    at = len(order) + 1
+
+    def result(now, count, chars, hashes, totals):
+        return [now, count, *(y for n, h in zip(chars, hashes) for y in (n, h.hexdigest())), *totals]
+
+    def digest(batches):
+        now, state = None, None
+        for batch in batches:
+            done = []
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if state is None or row[0] != now:
+                    if state is not None:
+                        done.append(result(now, *state))
+                    now, state = row[0], [0, [0] * len(texts), [hashlib.sha256() for _ in texts], [0] * len(sums)]
+                state[0] += 1
+                for i, text in enumerate(row[at:at + len(texts)]):
+                    state[1][i] += len(text)
+                    state[2][i].update(text.encode())
+                for i, value in enumerate(row[at + len(texts):]):
+                    state[3][i] += value
+            if done:
+                yield record_batch(done, schema)
+        if state is not None:
+            yield record_batch([result(now, *state)], schema)
+
+    return kept.repartition(key).sortWithinPartitions(key, *order).mapInArrow(digest, from_arrow_schema(schema))

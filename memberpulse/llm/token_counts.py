@@ -2,22 +2,11 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberpulse.llm.chunks import CHUNK, REMEMBERED, byte_balanced, load_tokenizer, segments
-from memberpulse.llm.common import make_room
-
-#: Characters of text that one step looks at.
-SEGMENT = 1_000_000
-
-
-@lru_cache(maxsize=1)
-def _lengths(definition: bytes) -> dict[str, int]:
-    return {}
+from memberpulse.llm.chunks import TokenCounter
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512,
@@ -35,19 +24,9 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512,
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches):
-        tokenizer, lengths = load_tokenizer(definition.value), _lengths(definition.value)
+        counter = TokenCounter.of(definition.value)
         for batch in batches:
-            totals = []
-            for text in batch.column(1).to_pylist():
-                total = 0
-                for part in segments(text, SEGMENT):
-                    chunks = CHUNK.findall(part)
-                    distinct = set(chunks)
-                    make_room(lengths, len(distinct), REMEMBERED)
-                    for some in byte_balanced(distinct.difference(lengths)):
-                        lengths.update(zip(some, map(len, tokenizer.encode_batch(some, add_special_tokens=False))))
-                    total += sum(map(lengths.__getitem__, chunks))
-                totals.append(total)
+            totals = counter.count(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(totals, pa.int64())],
                                              names=["doc_id", "n_bytes", "n_tokens"])
 
