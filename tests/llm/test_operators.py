@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from memberpulse.llm import (balanced_shards, benchmark_overlap, compression_quality, digest_index, line_dedup,
+from memberpulse.llm import (balanced_shards, benchmark_overlap, chunks, compression_quality, digest_index, line_dedup,
                              piece_codec, queries, repeated_spans, simhash, token_counts, token_store)
 from tests.llm import corpus
 
@@ -68,7 +68,7 @@ def test_token_counts_equal_the_library(docs, rows):
 
 def test_long_texts_are_cut_where_no_token_reaches():
     text = "ab  cd \x1c!   e" * 50
-    parts = list(token_counts.segments(text, 7))
+    parts = list(chunks.segments(text, 7))
     tokenizer = Tokenizer.from_file(BYTE_BPE)
     assert "".join(parts) == text and len(parts) > 20
     assert [x for p in parts for x in tokenizer.encode(p).ids] == tokenizer.encode(text).ids
