@@ -220,6 +220,9 @@ def counted_runs(events: DataFrame, scenes: Sequence[Scene],
 def _shape(sc: Scene) -> str:
     """How a counted scene is matched; `chain` covers all that the others do not."""
     occ = [i for i, st in enumerate(sc.steps) if st.occurs]
+    done = {t for st in sc.steps if st.occurs for t in st.types}
+    if any(done & set(st.types) for st in sc.steps if not st.occurs):
+        return "chain"  # one event may be both: what is done, and what must not be done between
     trailing = not sc.steps[-1].occurs
     if len(occ) > 2 or (trailing and len(occ) == 2) or (
             sc.time_scope == "step" and (trailing or len(occ) == 2)):

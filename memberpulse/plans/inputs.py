@@ -35,3 +35,17 @@ def records(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshot(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_score_snapshot(spark, tables.table_path(base, "score_snapshot"))
+
+
+def record_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The captured records as a stream. A pattern, unlike a path, may lead to a single file."""
+    return tables.stream_table(spark, tables.table_path(base, "raw_message[s]"), "raw_messages")
+
+
+def event_stream_path(base: str) -> str:
+    """Event files to be read as a stream; a pattern, as for `record_stream`."""
+    return tables.table_path(base, "behavior_event[s]")
+
+
+def event_stream(spark: SparkSession, base: str) -> DataFrame:
+    return tables.stream_table(spark, event_stream_path(base), "behavior_events")

@@ -16,6 +16,7 @@ from memberpulse.sources.schemas import BEHAVIOR_EVENTS
 # Kafka offsets fit in 48 bits; the partition fills the bits above them.
 OFFSET_BITS = 48
 
+_END = "end of value"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")
 
@@ -60,10 +61,12 @@ def _parsed(records: DataFrame) -> DataFrame:
     cannot be pushed through, so they reuse the parsed variant instead of
     parsing again in every branch.
     """
-    # As the only element of an array, so that text after the object is an error.
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
-    v = F.when(F.col("value").rlike(r"\}\s*\z") & F.try_variant_get(alone, "$[1]", "variant").isNull(),
-               F.try_variant_get(alone, "$[0]", "variant"))
+    # Before a mark in an array, so that a value which is more or less than one JSON text is an error.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(f',"{_END}"]')))
+    whole = ((F.try_variant_get(framed, "$[1]", "string") == _END) & F.try_variant_get(framed, "$[2]", "variant").isNull())
+    v = F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+    # Of a repeated key the last value counts, as in most JSON readers.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     once = records.select("*", F.inline(F.array(F.struct(v.alias("_v")))))
     return (once
             .withColumn("_payload", _field(F.col("_v"), "$.payload"))

@@ -60,6 +60,11 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
                   and fs.exists(hadoop.Path(f"{path}/{n}/_SUCCESS")))
 
 
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest whole version of the table at `path`, if it has any."""
+    return max(_versions(spark, path), default=None)
+
+
 def current_path(spark: SparkSession, path: str) -> str:
     """Where the files of the table at `path` lie now: its newest whole version.
 
@@ -81,9 +86,3 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, version: int |
     target = f"{path}/version-{version}"
     df.write.mode("overwrite").parquet(target)
     return target
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run created (through the Hadoop FS API)."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -37,38 +37,16 @@ def _quarantine(rejects, out: str, checkpoint: str, available_now: bool) -> Stre
     return streams._start(rejects, out, checkpoint, available_now=available_now)
 
 
-def scoring_stream_job(spark: SparkSession, records: DataFrame, rules_path: str, out: str,
-                       quarantine: str, checkpoint: str, routing: str = "by_type",
-                       window_seconds: int | None = 5, lateness: str = DEFAULT_LATENESS,
-                       available_now: bool = True) -> list[StreamingQuery]:
-    """Topic records to peak scores (or running scores with `window_seconds=None`).
-
-    `records` is a stream of captured records: a live topic or landed files.
-    Rules are snapshotted when the query starts. Finished windows are
-    appended once; records that cannot be decoded go to `quarantine`, and
-    with addressed routing, events naming no known model go to
-    `quarantine/unknown_model`.
-    """
-    rules = snapshot_rules(spark, rules_path, checkpoint)
-    events, rejects = streams.record_stream(records, lateness)
-    queries = [
-        streams.start_scoring(spark, events, rules, out, f"{checkpoint}/scores", routing,
-                              window_seconds, available_now),
-        _quarantine(rejects, f"{quarantine}/undecodable", f"{checkpoint}/rejects", available_now),
-    ]
-    if routing == "addressed":
-        unknown = scoring.unknown_model_events(events, rules)
-        queries.append(_quarantine(unknown, f"{quarantine}/unknown_model",
-                                   f"{checkpoint}/unknown", available_now))
-    return queries
-
-
 def event_scoring_stream(spark: SparkSession, events_path: str, rules_path: str, out: str,
                          quarantine: str, checkpoint: str, routing: str = "by_type",
                          window_seconds: int | None = None, lateness: str = DEFAULT_LATENESS,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> list[StreamingQuery]:
-    """Landed event files to running scores or peaks, in event-time order."""
+    """Landed event files to running scores or peaks, in event-time order, for sinks that only append.
+
+    Finished scores are written once. Rows that come later than `lateness` change
+    no score and are reported; `day_scores` has a table that they do change.
+    """
     rules = snapshot_rules(spark, rules_path, checkpoint)
     events, rejects = streams.event_stream(spark, events_path, lateness, max_files_per_trigger)
     queries = [

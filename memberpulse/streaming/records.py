@@ -1,4 +1,4 @@
-"""Topic records decoded as they arrive, each parsed once: events to one table, rejects to another."""
+"""Arriving rows split as they come, each parsed once: events to one table, rejects to another."""
 
 from __future__ import annotations
 
@@ -7,11 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from memberpulse.sources import messages
+from memberpulse.sources.events import canonical_events, event_rejects
 from memberpulse.sources.schemas import CANONICAL_EVENTS
 
 REJECTS = "value string, reason string"
 
 
+def save_decoded(batch: DataFrame, batch_id: int, decoded_out: str, rejects_out: str) -> None:
+    """Write the events and the rejects of one micro-batch under its number."""
+    decoded = messages.classify_messages(batch).select(
+        F.col("_reason").alias("reason"), F.when(F.col("_reason").isNotNull(), F.col("value")).alias("value"),
+        *messages.decoded_columns(messages.record_seq())).persist()
+    (decoded.where("reason is null").select(*CANONICAL_EVENTS.names)
+     .write.mode("overwrite").parquet(f"{decoded_out}/batch={batch_id}"))
+    (decoded.where("reason is not null").select("value", "reason")
+     .write.mode("overwrite").parquet(f"{rejects_out}/batch={batch_id}"))
+    decoded.unpersist()
+
+
+def save_events(batch: DataFrame, batch_id: int, events_out: str, rejects_out: str) -> None:
+    """As `save_decoded`, for a micro-batch of landed event rows."""
+    canonical_events(batch).write.mode("overwrite").parquet(f"{events_out}/batch={batch_id}")
+    event_rejects(batch).write.mode("overwrite").parquet(f"{rejects_out}/batch={batch_id}")
+
+
 def start_decode(records: DataFrame, decoded_out: str, rejects_out: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Split a stream of topic records into decoded events and rejects.
@@ -25,14 +44,7 @@ def start_decode(records: DataFrame, decoded_out: str, rejects_out: str, checkpo
         spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out}/batch=none")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.classify_messages(batch).select(
-            F.col("_reason").alias("reason"), F.when(F.col("_reason").isNotNull(), F.col("value")).alias("value"),
-            *messages.decoded_columns(messages.record_seq())).persist()
-        (decoded.where("reason is null").select(*CANONICAL_EVENTS.names)
-         .write.mode("overwrite").parquet(f"{decoded_out}/batch={batch_id}"))
-        (decoded.where("reason is not null").select("value", "reason")
-         .write.mode("overwrite").parquet(f"{rejects_out}/batch={batch_id}"))
-        decoded.unpersist()
+        save_decoded(batch, batch_id, decoded_out, rejects_out)
 
     writer = records.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

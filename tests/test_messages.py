@@ -18,7 +18,9 @@ def record(member='"m"', time="1000"):
 
 @pytest.mark.parametrize("value,reason", [
     (GOOD, None), (f" {GOOD}\n ", None), (f"{GOOD} xyz", "bad_json"), (GOOD + GOOD, "bad_json"),
-    (f"{GOOD},{GOOD}", "bad_json"), ("[]", "bad_json"), ("", "bad_json"), (None, "bad_json"), ("{}", "no_payload"),
+    (f"{GOOD},{GOOD}", "bad_json"), (f"{GOOD}],[{GOOD}", "bad_json"), (f"{GOOD}] junk }}", "bad_json"),
+    (GOOD.replace('"member_id"', '"x": 1, "x": 2, "member_id"'), None), (f'{GOOD},"end of value"', "bad_json"),
+    ("[]", "bad_json"), ("", "bad_json"), (None, "bad_json"), ("{}", "no_payload"),
     (record("99999999999999999999"), None), (record("7"), None), (record("7.5"), "no_member"),
     (record(time="9000000000000000000"), None), (record(time='"9"'), "no_time"),
 ])

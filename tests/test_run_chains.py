@@ -22,6 +22,10 @@ SCENES = [
     (9, "counted", "scene", [step("a", value=45, **S), step("b", adjacent=True), step("c"), step("a", adjacent=True)]),
     (10, "counted", "step", [step("a", value=25, **S), step("b")]),
     (11, "counted", "scene", [step("a", value=50, **S), step("b"), step("b", occurs=False), step("b")]),
+    # What must not be done is also done.
+    (12, "counted", "scene", [step("a"), step("b", occurs=False), step("b")]),
+    (13, "counted", "scene", [step("a"), step("a", occurs=False), step("b")]),
+    (14, "counted", "scene", [step("a", value=30, **S), step("a", occurs=False)]),
 ]
 
 
