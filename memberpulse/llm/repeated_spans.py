@@ -7,6 +7,8 @@ document and that source go on side by side, edges compact into one span.
 
 from __future__ import annotations
 
+import secrets
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -31,19 +33,19 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _windows(part: pa.RecordBatch, column: int, window: int):
+def _windows(part: pa.RecordBatch, column: int, window: int, seed: int):
     """Word hashes, the row of each window, whether it lies in one row, and its anchor."""
-    words, rows = word_hashes(part.column(column))
+    words, rows = word_hashes(part.column(column), seed)
     count = max(0, len(words) - window + 1)
     whole = rows[:count] == rows[len(rows) - count:]
     return words, rows, whole, _anchors(words, window) if count else np.empty(0, np.uint64)
 
 
-def _anchor_rows(rows: DataFrame, window: int) -> DataFrame:
+def _anchor_rows(rows: DataFrame, window: int, seed: int) -> DataFrame:
     def find(batches):
         for batch in batches:
             for part in row_slices(batch, 1, STEP_BYTES):
-                _, row, whole, anchor = _windows(part, 1, window)
+                _, row, whole, anchor = _windows(part, 1, window, seed)
                 row, anchor = row[:len(anchor)][whole], anchor[whole]
                 new = np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])][:len(anchor)]
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), part.column(0).take(pa.array(row[new]))],
@@ -52,7 +54,7 @@ def _anchor_rows(rows: DataFrame, window: int) -> DataFrame:
     return rows.select("id", "text").mapInArrow(find, "anchor long, id long")
 
 
-def _edge_rows(rows: DataFrame, window: int) -> DataFrame:
+def _edge_rows(rows: DataFrame, window: int, seed: int) -> DataFrame:
     """`edge, id, at` of the windows whose anchor is in `anchors`.
 
     `at` is the position of the first word, above 16 bits that tell rows of one
@@ -62,7 +64,7 @@ def _edge_rows(rows: DataFrame, window: int) -> DataFrame:
     def find(batches):
         for batch in batches:
             for part in row_slices(batch, 1, STEP_BYTES):
-                words, row, whole, anchor = _windows(part, 1, window)
+                words, row, whole, anchor = _windows(part, 1, window, seed)
                 shared = [x.values.to_numpy().view(np.uint64) for x in part.column(3)]
                 bounds = np.searchsorted(row[:len(anchor)], np.arange(len(shared) + 1))
                 for i, own in enumerate(shared):
@@ -90,13 +92,13 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     Only windows around anchors that occur in two documents are compared, so
     text that nothing else resembles leaves few rows to shuffle.
     """
-    rows = keyed(docs, id_col, text_col)
+    rows, seed = keyed(docs, id_col, text_col), secrets.randbits(64)
     # Filters stand before each exchange, so that both readers of it ask for the same rows and share it.
-    anchors = _anchor_rows(rows, window).where("anchor is not null and id is not null").repartition("anchor")
+    anchors = _anchor_rows(rows, window, seed).where("anchor is not null and id is not null").repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     by_doc = (anchors.join(shared.select("anchor"), "anchor")
               .groupBy("id").agg(F.collect_list("anchor").alias("anchors")))
-    edges = (_edge_rows(rows.repartition("id").join(by_doc, "id"), window)
+    edges = (_edge_rows(rows.repartition("id").join(by_doc, "id"), window, seed)
              .where("edge is not null and id is not null and at is not null").repartition("edge"))
     first = (edges.groupBy("edge").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("high"))
              .where("source.id < high"))

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BASE = 0x9E3779B97F4A7C15
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -16,11 +15,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of a column without nulls, and the row it stands in.
 
-    Words are what ASCII white space separates. The hash is a polynomial of the
-    word's bytes, taken from running sums over the whole column.
+    Words are what ASCII white space separates. Each byte is multiplied by a
+    number that the seed gives for its place in the word, and the products are
+    added. With a seed that nobody knows beforehand, no two words can be made to
+    collide, and any two do so about once in 2^57 seeds.
     """
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -34,11 +35,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     solid = ~_SPACE[data]
     starts = np.flatnonzero(solid & (border[:-1] | np.r_[True, ~solid[:-1]]))
     ends = np.flatnonzero(solid & (border[1:] | np.r_[~solid[1:], True])) + 1
-    powers = np.multiply.accumulate(np.full(len(data), _BASE, np.uint64))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
-    inverse = np.multiply.accumulate(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
-    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
+    lengths = ends - starts
+    factors = mixed(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
+    upto = np.cumsum(lengths)
+    letters = data[solid].astype(np.uint64) + np.uint64(1)
+    letters *= factors[np.arange(len(letters)) - np.repeat(upto - lengths, lengths)]
+    hashes = mixed(np.add.reduceat(letters, upto - lengths)) if len(letters) else np.empty(0, np.uint64)
     return hashes, np.searchsorted(offsets, starts, side="right") - 1
 
 

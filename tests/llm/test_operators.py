@@ -95,6 +95,18 @@ def test_repeated_spans(docs, rows):
         assert text_of[s["id"]][s["start"]:][:s["n_words"]] == text_of[s["source_id"]][s["source_start"]:][:s["n_words"]]
 
 
+def test_words_that_defeat_polynomial_hashes(spark):
+    """Two long words that every polynomial modulo 2^64 confuses; passages with one or the other do not repeat."""
+    one, other = "a", "b"
+    for _ in range(12):
+        one, other = one + other, other + one
+    shared = " ".join(f"word{i}" for i in range(12))
+    rows = [(1, f"{shared} {one}"), (2, f"{shared} {other}"), (3, f"{shared} {other}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = repeated_spans.remove_spans(docs, repeated_spans.repeated_spans(docs))
+    assert {r["doc_id"]: r["n_removed"] for r in left.collect()} == {1: 0, 2: 0, 3: 13}
+
+
 def exact(rows):
     groups = defaultdict(list)
     for i, text in rows:
