@@ -3,76 +3,121 @@
 A shard is one row of a Parquet file with a piece of the id sequence. Its ids
 are compressed by Re-Pair: frequent neighbouring symbols are replaced by a new
 symbol, again and again. `rules` has the two symbols behind each new one,
-`lengths` how many ids each new symbol stands for, `symbols` what is left.
+`lengths` how many ids each new symbol stands for, `names` the symbols that are
+left, most frequent first, and `ranks` the sequence of their places in `names`.
 """
 
 from __future__ import annotations
 
-import uuid
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberpulse.llm.chunks import CHUNK, REMEMBERED, byte_balanced, load_tokenizer, segments
-from memberpulse.llm.common import NO_ID, make_room, outer_id, running_sum
+from memberpulse.llm.chunks import TokenEncoder
+from memberpulse.llm.common import NO_ID, outer_id, row_slices, running_sum
 
 #: New symbols are numbered from here; token ids lie below.
-FIRST_RULE = 1 << 17
-#: Ids in a shard, besides a single longer document.
+FIRST_RULE = 1 << 20
+#: A shard is closed once it has so many ids.
 SHARD_IDS = 2_000_000
-SCHEMA = "shard string, first_id long, doc_ids binary, doc_lengths binary, rules binary, lengths binary, symbols binary, n_ids long"
+#: Bytes of text that are encoded at once, besides a single longer document.
+STEP = 4_000_000
+SCHEMA = ("shard long, first_id long, doc_ids binary, doc_lengths binary, rules binary, lengths binary, "
+          "names binary, ranks binary, n_ids long")
 
 
-def compress(ids: np.ndarray, rounds: int = 6, least: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _chosen_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
+    """Pairs to replace in one round, ascending: the most frequent ones that cannot overlap each other.
+
+    A symbol is taken as first or as second of a pair, whichever its more
+    frequent pair asks for, or only together with itself.
+    """
+    ordered = np.sort(pairs)
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    counts = np.diff(np.r_[starts, len(ordered)])
+    often = np.flatnonzero(counts >= least)
+    often = often[np.argsort(-counts[often], kind="stable")]
+    side: dict[int, int] = {}
+    chosen = []
+    for pair in ordered[starts[often]].tolist():
+        a, b = pair >> 32, pair & 0xFFFFFFFF
+        if a == b:
+            if a not in side:
+                side[a] = 2
+                chosen.append(pair)
+        elif side.get(a, 0) == 0 and side.get(b, 1) == 1:
+            side[a], side[b] = 0, 1
+            chosen.append(pair)
+    return np.sort(np.array(chosen, np.uint64))
+
+
+def _without_overlaps(hit: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    """Every other place within a run of equal symbols; all other places."""
+    new_run = np.r_[True, (np.diff(hit) > 1) | ~equal[1:] | ~equal[:-1]]
+    run_start = np.maximum.accumulate(np.where(new_run, hit, 0))
+    return hit[(hit - run_start) % 2 == 0]
+
+
+def compress(ids: np.ndarray, least: int = 24, gain: float = 0.015) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules, expansion lengths and remaining symbols of an id sequence.
 
-    A round replaces all pairs that occur `least` times or more. A symbol is
-    taken either as first or as second of a pair in a round, whichever its more
-    frequent pair asks for, so the pairs of a round never overlap.
+    A round replaces pairs that occur `least` times or more. Rounds go on while
+    they shorten the sequence by at least the share `gain`.
     """
     symbols, rules, lengths = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)], np.empty(0, np.uint32)
-    slots = 1 << 20
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    before = np.inf
+    while 1 < len(symbols) <= before * (1 - gain):
+        before = len(symbols)
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slot = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-        often = np.bincount(slot.astype(np.int64), minlength=slots) >= least
-        found, counts = np.unique(pairs[often[slot.astype(np.int64)]], return_counts=True)
-        order = np.argsort(-counts, kind="stable")
-        order = order[counts[order] >= least]
-        side: dict[int, int] = {}
-        chosen = []
-        for pair in found[order].tolist():
-            a, b = pair >> 32, pair & 0xFFFFFFFF
-            if a != b and side.get(a, 0) == 0 and side.get(b, 1) == 1:
-                side[a], side[b] = 0, 1
-                chosen.append(pair)
-        if not chosen:
+        chosen = _chosen_pairs(pairs, least)
+        if not len(chosen):
             break
-        chosen = np.sort(np.array(chosen, np.uint64))
         made = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
-        first = FIRST_RULE + len(lengths)
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = np.flatnonzero(chosen[at] == pairs)
-        symbols[hit] = first + at[hit]
-        symbols = np.delete(symbols, hit + 1)
+        leads = np.zeros(FIRST_RULE + len(lengths), bool)
+        leads[made[:, 0]] = True
+        hit = np.flatnonzero(leads[symbols[:-1]])
+        at = np.minimum(np.searchsorted(chosen, pairs[hit]), len(chosen) - 1)
+        hit = hit[chosen[at] == pairs[hit]]
+        hit = _without_overlaps(hit, symbols[hit] == symbols[hit + 1])
+        symbols[hit] = FIRST_RULE + len(lengths) + np.searchsorted(chosen, pairs[hit])
+        stay = np.ones(len(symbols), bool)
+        stay[hit + 1] = False
+        symbols = symbols[stay]
         size = np.where(made >= FIRST_RULE, np.r_[lengths, 0][np.maximum(made, FIRST_RULE) - FIRST_RULE], 1)
         lengths = np.r_[lengths, size.sum(1)].astype(np.uint32)
         rules.append(made)
     return np.concatenate(rules), lengths, symbols
 
 
+def _byte_planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on; small numbers leave planes that compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def packed(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """The columns `rules`, `lengths`, `names` and `ranks` of a shard."""
+    counts = np.bincount(symbols)
+    names = np.flatnonzero(counts)
+    names = names[np.argsort(-counts[names], kind="stable")]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[names] = np.arange(len(names))
+    return _byte_planes(rules.ravel()), _byte_planes(lengths), _byte_planes(names), _byte_planes(rank[symbols])
+
+
 class ShardReader:
     """Reads ids of a compressed shard from any position on."""
 
-    def __init__(self, rules: bytes, lengths: bytes, symbols: bytes):
-        self.symbols = np.frombuffer(symbols, np.uint32)
-        made, sizes = np.frombuffer(rules, np.uint32).reshape(-1, 2), np.frombuffer(lengths, np.uint32)
+    def __init__(self, rules: bytes, lengths: bytes, names: bytes, ranks: bytes):
+        self.symbols = _from_planes(names)[_from_planes(ranks)]
+        made, sizes = _from_planes(rules).reshape(-1, 2), _from_planes(lengths)
         self.text_at = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
         self.text = np.empty(self.text_at[-1], np.uint32)
         for k, pair in enumerate(made.tolist()):  # a rule only names symbols made before it
@@ -102,25 +147,6 @@ class ShardReader:
         return ids[skip:skip + count]
 
 
-@lru_cache(maxsize=1)
-def _known(definition: bytes) -> dict[str, np.ndarray]:
-    return {}
-
-
-def token_ids(text: str, definition: bytes) -> np.ndarray:
-    """The tokenizer's ids of a whole text; pieces that cannot share a token are encoded once per worker."""
-    tokenizer, known, parts = load_tokenizer(definition), _known(definition), []
-    for part in segments(text, 1_000_000):
-        chunks = CHUNK.findall(part)
-        distinct = set(chunks)
-        make_room(known, len(distinct), REMEMBERED)
-        for some in byte_balanced(distinct.difference(known)):
-            known.update((chunk, np.array(x.ids, np.uint32).tobytes())
-                         for chunk, x in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)))
-        parts.extend(map(known.__getitem__, chunks))
-    return np.frombuffer(b"".join(parts), np.uint32)
-
-
 def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, add `end_id`, and write the ids in ascending order of document id to `path`.
@@ -131,32 +157,31 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     with open(tokenizer_path, "rb") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def shard(held):
-        rules, lengths, symbols = compress(np.concatenate([x for _, x in held]))
-        ids = np.array([x for x, _ in held], np.int64)
-        sizes = np.array([len(x) for _, x in held], np.int64)
+    def shard(number, held):
+        doc_ids, sizes, ids = (np.concatenate(x) for x in zip(*held))
         return pa.RecordBatch.from_arrays(
-            [pa.array([x]) for x in (uuid.uuid4().hex, int(ids[0]), ids.tobytes(), sizes.tobytes(), rules.tobytes(), lengths.tobytes(),
-                                     symbols.tobytes(), int(sizes.sum()))],
-            names=["shard", "first_id", "doc_ids", "doc_lengths", "rules", "lengths", "symbols", "n_ids"])
+            [pa.array([x]) for x in (number, int(doc_ids[0]), doc_ids.tobytes(), sizes.tobytes(), *packed(*compress(ids)), len(ids))],
+            names=["shard", "first_id", "doc_ids", "doc_lengths", "rules", "lengths", "names", "ranks", "n_ids"])
 
     def encode(batches):
+        encoder, number = TokenEncoder.of(definition.value), TaskContext.get().partitionId() << 32
         held, size = [], 0
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids = np.r_[token_ids(batch.column(1)[i].as_py(), definition.value), np.uint32(end_id)]
-                held.append((batch.column(0)[i].as_py(), ids))
+            for some in row_slices(batch, 1, STEP):
+                ids, ends = encoder.encode(some.column(1))
+                ids = np.insert(ids, ends, end_id)
+                held.append((some.column(0).to_numpy(), np.diff(ends, prepend=0) + 1, ids))
                 size += len(ids)
                 if size >= SHARD_IDS:
-                    yield shard(held)
-                    held, size = [], 0
+                    yield shard(number, held)
+                    number, held, size = number + 1, [], 0
         if held:
-            yield shard(held)
+            yield shard(number, held)
 
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     (rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-     .mapInArrow(encode, SCHEMA).write.parquet(path))
+     .mapInArrow(encode, SCHEMA).write.option("compression", "zstd").parquet(path))
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -171,7 +196,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                reader = ShardReader(row["rules"], row["lengths"], row["symbols"])
+                reader = ShardReader(row["rules"], row["lengths"], row["names"], row["ranks"])
                 sizes = np.frombuffer(row["doc_lengths"], np.int64)
                 begin = np.cumsum(sizes) - sizes
                 sums = [zlib.crc32(reader.read(a, n).astype("<u4").tobytes()) for a, n in zip(begin.tolist(), sizes.tolist())]
@@ -180,6 +205,6 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(begin), pa.array(sizes), pa.array(sums, pa.int64())],
                     names=["id", "shard", "begin", "n_tokens", "ids_crc32"])
 
-    decoded = stored.mapInArrow(decode, "id long, shard string, begin long, n_tokens long, ids_crc32 long")
+    decoded = stored.mapInArrow(decode, "id long, shard long, begin long, n_tokens long, ids_crc32 long")
     return decoded.join(starts.select("shard", "shard_start"), "shard").select(
         outer_id().alias("doc_id"), (F.col("shard_start") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")

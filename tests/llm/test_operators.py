@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -157,12 +158,35 @@ def test_compressed_ids_are_read_from_any_position():
     rng = np.random.default_rng(3)
     for ids in (rng.choice(50, 20_000, p=np.arange(50) / 1225), np.tile([1, 2, 3, 4, 4], 3000), np.zeros(999), np.array([7])):
         ids = ids.astype(np.uint32)
-        rules, lengths, symbols = token_store.compress(ids)
-        reader = token_store.ShardReader(rules.tobytes(), lengths.tobytes(), symbols.tobytes())
+        reader = token_store.ShardReader(*token_store.packed(*token_store.compress(ids)))
         assert (reader.read(0, len(ids)) == ids).all()
         for start in rng.integers(0, len(ids), 50).tolist():
             assert (reader.read(start, 17) == ids[start:start + 17]).all()
-    assert len(token_store.compress(np.tile([1, 2, 3, 4, 5], 3000))[2]) < 5000
+    assert len(token_store.compress(np.tile([1, 2, 3, 4, 5], 3000))[2]) < 100
+    assert len(token_store.compress(np.full(100_000, 7))[2]) < 50
+
+
+def test_stored_ids_take_less_room_than_two_bytes_each(spark, scratch_dir):
+    rng = np.random.default_rng(9)
+    known = ["".join(rng.choice([*"aeioknrst"], n)) for n in rng.integers(2, 9, 5000)]  # made-up words
+    text = " ".join(known[i % 5000] for i in rng.zipf(1.3, 60_000).tolist())
+    token_store.write_token_store(spark.createDataFrame([(1, text)], "doc_id long, text string"), f"{scratch_dir}/one", BYTE_BPE)
+    size = sum(os.path.getsize(f"{scratch_dir}/one/{x}") for x in os.listdir(f"{scratch_dir}/one") if x.endswith(".parquet"))
+    ids = Tokenizer.from_file(BYTE_BPE).encode(text, add_special_tokens=False).ids
+    assert size < 1.4 * len(ids)
+
+
+def test_remembered_pieces_give_the_ids_of_whole_texts():
+    rng = np.random.default_rng(5)
+    some = [*"aZ9.'é語 \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u3000\x00", "  ", " the", "'ll", "<|endoftext|>", "<|endof", "🙂", "\r\n"]
+    texts = ["", *("".join(rng.choice(some, n)) for n in rng.integers(1, 30, 4000)), ""]
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    with open(BYTE_BPE, "rb") as file:
+        encoder = chunks.TokenEncoder(file.read())
+    encoder.PIECES, encoder.MEMORY = 700, 20_000  # forgets and starts anew several times
+    ids, ends = encoder.encode(pa.array(texts).slice(1))
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == [
+        x.ids for x in tokenizer.encode_batch(texts[1:], add_special_tokens=False)]
 
 
 def fingerprint(text):
