@@ -166,7 +166,7 @@ class TokenEncoder:
     def _learn(self, new: pa.Array) -> None:
         data, offsets = _bytes_of(new)
         inner = offsets[1:-1]
-        apart = ~(_SOLID_BYTE[data[inner - 1]] & _BLANK_BYTE[data[inner]]) | (np.diff(inner // 50_000, prepend=0) > 0)
+        apart = ~(_SOLID_BYTE[data[inner - 1]] & _BLANK_BYTE[data[inner]]) | (np.diff(inner // 8_000, prepend=0) > 0)
         cuts = [0, *inner[apart].tolist(), len(data)]
         texts = (data[a:b].tobytes().decode() for a, b in zip(cuts, cuts[1:]))
         ids = np.concatenate([np.array(x.ids, np.uint32) for some in byte_balanced(texts)

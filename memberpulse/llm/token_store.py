@@ -55,11 +55,10 @@ def _chosen_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
     return np.sort(np.array(chosen, np.uint64))
 
 
-def _without_overlaps(hit: np.ndarray, equal: np.ndarray) -> np.ndarray:
-    """Every other place within a run of equal symbols; all other places."""
-    new_run = np.r_[True, (np.diff(hit) > 1) | ~equal[1:] | ~equal[:-1]]
-    run_start = np.maximum.accumulate(np.where(new_run, hit, 0))
-    return hit[(hit - run_start) % 2 == 0]
+def _every_other(places: np.ndarray) -> np.ndarray:
+    """Which places to keep so that no two neighbours stay: the first, third and so on of each run."""
+    run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+    return (places - run_start) % 2 == 0
 
 
 def compress(ids: np.ndarray, least: int = 24, gain: float = 0.015) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,18 +71,21 @@ def compress(ids: np.ndarray, least: int = 24, gain: float = 0.015) -> tuple[np.
     before = np.inf
     while 1 < len(symbols) <= before * (1 - gain):
         before = len(symbols)
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        pairs = symbols.astype(np.uint64)
+        pairs = pairs[:-1] << np.uint64(32) | pairs[1:]
         chosen = _chosen_pairs(pairs, least)
         if not len(chosen):
             break
         made = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
-        leads = np.zeros(FIRST_RULE + len(lengths), bool)
-        leads[made[:, 0]] = True
-        hit = np.flatnonzero(leads[symbols[:-1]])
+        leads, follows = np.zeros((2, FIRST_RULE + len(lengths)), bool)
+        leads[made[:, 0]] = follows[made[:, 1]] = True
+        hit = np.flatnonzero(leads[symbols[:-1]] & follows[symbols[1:]])
         at = np.minimum(np.searchsorted(chosen, pairs[hit]), len(chosen) - 1)
-        hit = hit[chosen[at] == pairs[hit]]
-        hit = _without_overlaps(hit, symbols[hit] == symbols[hit + 1])
-        symbols[hit] = FIRST_RULE + len(lengths) + np.searchsorted(chosen, pairs[hit])
+        found = chosen[at] == pairs[hit]
+        twins = np.flatnonzero(found & (made[at, 0] == made[at, 1]))  # only these can overlap each other
+        found[twins] = _every_other(hit[twins])
+        hit = hit[found]
+        symbols[hit] = FIRST_RULE + len(lengths) + at[found]
         stay = np.ones(len(symbols), bool)
         stay[hit + 1] = False
         symbols = symbols[stay]
