@@ -9,15 +9,17 @@ quarantine sink instead of failing the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from memberpulse.operators import scoring
 from memberpulse.operators.alerts import scene_alerts
+from memberpulse.operators.materialize import materialize
 from memberpulse.sources import sinks, tables
 from memberpulse.sources.scenes import compile_scenes
 from memberpulse.sources.schemas import SCORE_RULES
 from memberpulse.streaming import scoring as streams
-from memberpulse.streaming.records import read_decoded, start_decode
+from memberpulse.streaming.records import read_decoded, read_decoded_since, start_decode
 from memberpulse.streaming.scenes import snapshot_scenes
 from memberpulse.streaming.scoring import DEFAULT_LATENESS
 
@@ -78,17 +80,32 @@ def scene_alert_job(spark: SparkSession, records: DataFrame, rules_path: str, sc
     """Topic records to scene alerts: each strict match with the member's scores at that moment.
 
     A run decodes what has arrived on the stream `records` since the last run
-    into the event table `landed`, then replaces the alert table at `out` by the
-    alerts of all events so far. So each alert is there once, and an event that
-    comes late still counts in its place. Records that cannot be decoded go to
+    into the event table `landed`. It then finds anew all alerts of the members
+    that have new events, and takes over those of all others. So each alert is
+    there once, an event that comes late still counts in its place, and members
+    without news cost a copy of their alerts. Records that cannot be decoded go to
     `quarantine`. All runs with one checkpoint use the rules and scenes of the
     first; a run that was stopped goes on where it left off.
     """
     rules = snapshot_rules(spark, rules_path, checkpoint)
     scenes = compile_scenes(snapshot_scenes(spark, scenes_path, checkpoint))
     run_to_end(start_decode(records, landed, quarantine, f"{checkpoint}/records"))
-    alerts = scene_alerts(read_decoded(spark, landed), scenes, rules)
-    return spark.read.schema(alerts.schema).parquet(sinks.replace_table(spark, alerts, out))
+    # A version of the alert table covers the event batches with lower numbers than its own.
+    covered = sinks.newest_version(spark, out)
+    events = read_decoded(spark, landed)
+    news = read_decoded_since(spark, landed, covered or 0)
+    last = news.agg(F.max("batch")).first()[0]
+    if covered is None:
+        alerts = scene_alerts(events, scenes, rules)
+    else:
+        before = spark.read.parquet(sinks.current_path(spark, out))
+        if last is None:
+            return before
+        changed = news.select("member_id").distinct()
+        found = scene_alerts(materialize(events.join(changed, "member_id", "left_semi")), scenes, rules)
+        alerts = before.join(changed, "member_id", "left_anti").select(*found.columns).unionByName(found)
+    version = 0 if last is None else last + 1
+    return spark.read.schema(alerts.schema).parquet(sinks.replace_table(spark, alerts, out, version))
 
 
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from memberpulse.sources import messages
 from memberpulse.sources.events import canonical_events, event_rejects
@@ -55,6 +56,13 @@ def read_decoded(spark: SparkSession, decoded_out: str) -> DataFrame:
     return spark.read.schema(CANONICAL_EVENTS).parquet(f"{decoded_out}/batch=*")
 
 
+def read_decoded_since(spark: SparkSession, decoded_out: str, batch_id: int) -> DataFrame:
+    """The events of micro-batch `batch_id` and later ones, with their `batch`."""
+    number = F.col("batch").try_cast("long")
+    return (spark.read.option("basePath", decoded_out).schema(StructType([*CANONICAL_EVENTS, StructField("batch", StringType())]))
+            .parquet(f"{decoded_out}/batch=*").where(number >= batch_id).withColumn("batch", number))
+
+
 def read_rejects(spark: SparkSession, rejects_out: str) -> DataFrame:
     """All records that `start_decode` could not decode."""
     return spark.read.schema(REJECTS).parquet(f"{rejects_out}/batch=*")

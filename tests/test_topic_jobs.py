@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 from memberpulse.plans import inputs, jobs
-from memberpulse.sources import messages, tables
+from memberpulse.sources import messages, sinks, tables
 from memberpulse.sources.scenes import compile_scenes
 from memberpulse.streaming.jobs import scene_alert_job
 from tests.conftest import data_dir
@@ -95,8 +95,35 @@ def test_alerts_carry_the_scores_of_their_moment_and_outlive_a_restart(spark, sc
     plain = [sc for sc in compile_scenes(inputs.scenes(spark, base)) if sc.structure == "strict"
              and sc.time_scope == "scene" and not any(c for st in sc.steps for _, c in st.alternatives)]
     ids = {sc.scene_id for sc in plain}
-    got = Counter((r.scene_id, r.member_id, r.start_ts, r.end_ts, tuple((s.model_id, s.score) for s in r.scores))
-                  for r in alerts if r.scene_id in ids)
-    want = _alerts(messages.decode_messages(records).collect(), plain, inputs.rules(spark, base).collect())
-    assert want and got == want
+
+    def check(alerts, records):
+        got = Counter((r.scene_id, r.member_id, r.start_ts, r.end_ts, tuple((s.model_id, s.score) for s in r.scores))
+                      for r in alerts if r.scene_id in ids)
+        want = _alerts(messages.decode_messages(records).collect(), plain, inputs.rules(spark, base).collect())
+        assert want and got == want
+
+    check(alerts, records)
     assert spark_rows(jobs.scene_alert_run(spark, base)) == spark_rows(run(p["score_rules"]))
+
+    # Only some members have news now; the alerts of all others are taken over.
+    version = sinks.newest_version(spark, places[0])
+    again = records.where("kafka_offset % 97 = 5")
+    members = messages.decode_messages(again).select("member_id").distinct().count()
+    assert 0 < members < messages.decode_messages(records).select("member_id").distinct().count()
+    again.write.mode("append").parquet(source)
+    check(run(other_rules).collect(), records.unionByName(again))
+    assert sinks.newest_version(spark, places[0]) > version
+
+
+def test_alerts_of_an_empty_topic(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    records, source = inputs.records(spark, base), f"{scratch_dir}/none"
+    records.limit(0).write.parquet(source)
+
+    def run():
+        return scene_alert_job(spark, tables.stream_table(spark, source, "raw_messages"), tables.table_path(base, "score_rules"),
+                               tables.table_path(base, "scenes"), *(f"{scratch_dir}/none-{i}" for i in range(4)))
+
+    assert run().count() == run().count() == 0
+    records.write.mode("append").parquet(source)
+    assert spark_rows(run()) == spark_rows(jobs.scene_alert_run(spark, base))
