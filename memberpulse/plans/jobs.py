@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from memberpulse.operators import scenes as scene_ops
 from memberpulse.operators import scoring
+from memberpulse.operators.scene_catalogue import catalogue_hits
 from memberpulse.sources import sinks, tables
 from memberpulse.sources.events import canonical_events, event_rejects
 from memberpulse.sources.messages import (classify_messages, encode_events, event_file_rows, reject_messages,
@@ -59,6 +60,20 @@ def scene_file_job(spark: SparkSession, events_path: str, scenes_path: str,
     return spark.read.parquet(output_path)
 
 
+def scene_catalogue_job(spark: SparkSession, events_path: str, scenes_path: str,
+                        output_path: str, report_path: str) -> DataFrame:
+    """Evaluate a catalogue of any size and write the hits and members of each scene that matches.
+
+    Unlike `scene_file_job`, this never brings the catalogue to one place. Invalid
+    scenes are reported, not evaluated.
+    """
+    scene_table = tables.read_scenes(spark, scenes_path)
+    sinks.write_table(validate_scenes(scene_table), report_path)
+    events = canonical_events(tables.read_behavior_events(spark, events_path))
+    sinks.write_table(catalogue_hits(events, scene_table), output_path)
+    return spark.read.parquet(output_path)
+
+
 def event_publish_job(spark: SparkSession, events_path: str, output_path: str) -> DataFrame:
     """Publish usable landed events as JSON envelope text lines."""
     raw = tables.read_behavior_events(spark, events_path)
