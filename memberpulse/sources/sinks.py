@@ -22,6 +22,16 @@ def hit_rows_as_json(hits: DataFrame) -> DataFrame:
     return hits.select(F.to_json(F.struct("member_id", "scene_id")).alias("value"))
 
 
+def rows_as_json(rows: DataFrame) -> DataFrame:
+    """Whole rows as one JSON object per row in `value`."""
+    return rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("value"))
+
+
+def read_json_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows that `rows_as_json` turned into text lines."""
+    return spark.read.text(path).select(F.from_json("value", schema, _JSON_OPTIONS).alias("_r")).select("_r.*")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write `df` as Parquet at `path`, replacing what a previous run wrote there."""
     writer = df.write.mode("overwrite")
