@@ -71,8 +71,7 @@ def latest_scores(spark: SparkSession, base: str) -> DataFrame:
 def _peaks(spark: SparkSession, base: str, seconds: int, rules: DataFrame | None = None,
            routing: str = "by_type") -> DataFrame:
     rules = rules if rules is not None else inputs.rules(spark, base)
-    return scoring.peak_scores(scoring.scored(inputs.events(spark, base), rules, routing),
-                               seconds)
+    return scoring.peaks_of(inputs.events(spark, base), rules, seconds, routing)
 
 
 def peak_scores_5s(spark: SparkSession, base: str) -> DataFrame:

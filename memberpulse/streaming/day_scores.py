@@ -20,33 +20,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from memberpulse.functions import time_bucket, ts_micros
+from memberpulse.operators import scoring
 from memberpulse.operators.ordered import DEFAULT_BUCKET_SECONDS, running_total
 from memberpulse.operators.scoring import BASE_SCORE, unknown_model_events
 from memberpulse.sources import changes
 from memberpulse.streaming.records import read_decoded, save_decoded
-from memberpulse.streaming.scoring import route
 
 DAY_SECONDS = 86_400
 GROUP = ["member_id", "day"]
-_KEY = "model_id long, member_id string, day long"
-TOTALS = f"{_KEY}, points long"
-SCORES = f"{_KEY}, ts timestamp, seq long, points long"
-PEAKS = f"{_KEY}, window_start timestamp, window_end timestamp, points long"
+# Rows hold the points in several models side by side; null where an event does not go to a model.
+_KEY = "member_id string, day long, models array<long>"
+TOTALS = f"{_KEY}, points array<long>"
+SCORES = f"{_KEY}, ts timestamp, seq long, points array<long>"
+PEAKS = f"{_KEY}, window_start timestamp, window_end timestamp, points array<long>"
 
 
 def _with_day(events: DataFrame) -> DataFrame:
     return events.withColumn("day", F.floor(ts_micros("ts") / (DAY_SECONDS * 1_000_000)).cast("long"))
 
 
-def _scores_within_days(routed: DataFrame, window_seconds: int | None) -> DataFrame:
+def _scores_within_days(events: DataFrame, rules: DataFrame, routing: str, window_seconds: int | None) -> DataFrame:
     """Points since the day began after each event, or their largest value in each window."""
-    key = ["model_id", "member_id", "day"]
-    summed = running_total(routed, key, ["ts", "seq"], "points", "upto", time_bucket("ts", DEFAULT_BUCKET_SECONDS))
-    if window_seconds is None:
-        return summed.select(*key, "ts", "seq", F.col("upto").alias("points"))
-    window = F.window("ts", f"{window_seconds} seconds")
-    return (summed.groupBy(*key, window.alias("w")).agg(F.max("upto").alias("points"))
-            .select(*key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "points"))
+    if routing != "addressed":
+        vectors = scoring.score_vectors(events, rules, routing, tuple(GROUP))
+        if window_seconds is not None:
+            return scoring.vector_peaks(vectors, rules, window_seconds, tuple(GROUP))
+        points = [F.when(F.get("points", F.lit(i)).isNotNull(), scoring.reached(F.lit(i))) for i in range(scoring.MODELS_A_GROUP)]
+        return vectors.select(*GROUP, "models", "ts", "seq", F.array(*points).alias("points"))
+    key, place = ["model_id", *GROUP], ["ts", "seq"]
+    summed = running_total(_with_day(scoring.addressed_rule_lookup(events, rules)), key, place, "points", "upto",
+                           time_bucket("ts", DEFAULT_BUCKET_SECONDS))
+    if window_seconds is not None:
+        place = ["w.start AS window_start", "w.end AS window_end"]
+        summed = summed.groupBy(*key, F.window("ts", f"{window_seconds} seconds").alias("w")).agg(F.max("upto").alias("upto"))
+    return summed.selectExpr(*GROUP, "array(model_id) AS models", *place, "array(upto) AS points")
+
+
+def _day_totals(events: DataFrame, rules: DataFrame, routing: str) -> DataFrame:
+    """Points of each whole day."""
+    if routing != "addressed":
+        return scoring.vector_sums(events, rules, routing, tuple(GROUP))
+    return (_with_day(scoring.addressed_rule_lookup(events, rules)).groupBy("model_id", *GROUP).agg(F.sum("points").alias("points"))
+            .selectExpr(*GROUP, "array(model_id) AS models", "array(points) AS points"))
 
 
 def start_day_scores(arrivals: DataFrame, rules: DataFrame, out: str, landed: str, quarantine: str, checkpoint: str,
@@ -74,10 +89,8 @@ def start_day_scores(arrivals: DataFrame, rules: DataFrame, out: str, landed: st
             return
         first = F.timestamp_seconds(F.lit(earliest * DAY_SECONDS))
         events = _with_day(read_decoded(spark, landed).where(F.col("ts") >= first)).join(changed, GROUP, "left_semi")
-        routed = _with_day(route(events, rules, routing))
-        totals = routed.groupBy("model_id", *GROUP).agg(F.sum("points").alias("points"))
-        changes.write(_scores_within_days(routed, window_seconds), f"{out}/scores", batch_id)
-        changes.write(totals, f"{out}/totals", batch_id)
+        changes.write(_scores_within_days(events, rules, routing, window_seconds), f"{out}/scores", batch_id)
+        changes.write(_day_totals(events, rules, routing), f"{out}/totals", batch_id)
 
     changes.create(spark, f"{out}/scores", PEAKS if window_seconds else SCORES)
     changes.create(spark, f"{out}/totals", TOTALS)
@@ -87,10 +100,12 @@ def start_day_scores(arrivals: DataFrame, rules: DataFrame, out: str, landed: st
 
 def read_day_scores(spark: SparkSession, out: str, peaks: bool = False, base: int = BASE_SCORE) -> DataFrame:
     """Scores after each event, or the peak of each window, as of the last finished micro-batch."""
-    days = Window.partitionBy("model_id", "member_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = (changes.read(spark, f"{out}/totals", TOTALS, GROUP)
-              .select("model_id", *GROUP, (F.coalesce(F.sum("points").over(days), F.lit(0)) + base).alias("before")))
-    scores = changes.read(spark, f"{out}/scores", PEAKS if peaks else SCORES, GROUP)
+    first = F.col("models")[0].alias("_first")  # The first of a row's models stands for all of them.
+    days = Window.partitionBy("member_id", "_first").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.coalesce(F.sum(F.get("points", F.lit(i))).over(days), F.lit(0)) for i in range(scoring.MODELS_A_GROUP)]
+    before = (changes.read(spark, f"{out}/totals", TOTALS, GROUP).select(*GROUP, first, "points")
+              .select(*GROUP, "_first", F.array(*sums).alias("before")))
+    scores = changes.read(spark, f"{out}/scores", PEAKS if peaks else SCORES, GROUP).select("*", first)
     place = ["window_start", "window_end"] if peaks else ["ts", "seq"]
-    return (scores.join(before, ["model_id", *GROUP])
-            .select("model_id", "member_id", *place, (F.col("before") + F.col("points")).cast("long").alias("score")))
+    score = F.get("before", F.col("_i")) + F.col("_value") + base
+    return scoring.one_row_a_model(scores.join(before, [*GROUP, "_first"]), ["member_id", *place], score).drop("points")
