@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from memberpulse.operators import scoring
+from memberpulse.operators import late_repair, scoring
 from memberpulse.operators.ordered import BUCKET
 from tests.oracle import spark_rows
 
@@ -47,3 +47,8 @@ def test_no_row_a_model_is_moved(tables, routing):
     peaks = scoring.peaks_of(*tables, 10, routing)
     plan = peaks._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(member_id" in plan and not re.search(r"hashpartitioning\([^)]*model_id[^)]*member_id", plan)
+
+
+def test_stored_peaks_move_no_row_a_model(tables):
+    plan = late_repair.stored_peaks(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(member_id" in plan and not re.search(r"hashpartitioning\([^)]*model_id[^)]*member_id", plan)
