@@ -52,3 +52,14 @@ def test_no_row_a_model_is_moved(tables, routing):
 def test_stored_peaks_move_no_row_a_model(tables):
     plan = late_repair.stored_peaks(*tables)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(member_id" in plan and not re.search(r"hashpartitioning\([^)]*model_id[^)]*member_id", plan)
+
+
+@pytest.mark.parametrize("models", [5, MODELS])
+def test_scores_of_an_event_are_listed_without_a_row_a_model(tables, models):
+    events, rules = tables[0], tables[1].where(F.col("model_id") < models)
+    lists = scoring.score_lists_per_event(events, rules)
+    assert lists.count() == events.join(rules.select("event_type").distinct(), "event_type").count()
+    assert lists.where("scores != array_sort(scores)").isEmpty()
+    flat = lists.select("member_id", "seq", F.inline("scores")).select("model_id", "member_id", "seq", "score")
+    assert spark_rows(flat) == spark_rows(scoring.scored(events, rules).select("model_id", "member_id", "seq", "score"))
+    assert not re.search(r"hashpartitioning\([^)]*model_id[^)]*member_id", lists._jdf.queryExecution().executedPlan().toString())
