@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from memberpulse.operators import scenes as ops
+from memberpulse.operators import whole_members
 from memberpulse.sources.scenes import compile_scenes
 from tests.fixtures import events, scenes, step
 
@@ -86,6 +87,34 @@ def test_every_combination_of_runs_is_counted(spark):
     assert got == want
 
 
+def test_busy_members_have_the_same_matches(spark, monkeypatch):
+    pick = random.Random(8)
+    rows = [(m, pick.choice("aabbccd"), pick.randint(0, 150), seq)
+            for m, n in (("busy", 60), ("calm", 14), ("one", 1), ("other", 30)) for seq in range(n)]
+    table = compile_scenes(scenes(spark, [
+        *SCENES, (20, "strict", "scene", [step("a", value=9, **S), step("b")]),
+        (21, "strict", "step", [step("a", value=9, **S), step("a", value=4, **S), step("b")]),
+        (22, "counted", "scene", [step("a", times=2, value=20, **S), step("b", times=2)]),
+        (23, "counted", "scene", [step("a", times=2), step("b", occurs=False), step("c")]),
+        (24, "counted", "scene", [step("a", times=2), step("b", times=3, adjacent=True)]),
+        (25, "counted", "scene", [step("b", times=3, value=30, **S)]),
+        (26, "counted", "scene", [step("a", times=2, value=30, **S), step("c", occurs=False)])]))
+    found = []
+    for most in (1_000, 20, 0):
+        monkeypatch.setattr(whole_members, "MOST_EVENTS", most)
+        starts = ops.hit_starts(events(spark, rows), table, bucket_seconds=7)
+        found.append(Counter(tuple(r) for r in starts.collect()))
+    assert {r[0] for r in found[0]} >= set(range(20, 27))
+    assert found[0] == found[1] == found[2]
+
+
+def test_events_of_ordinary_members_are_moved_once(spark):
+    table = compile_scenes(scenes(spark, [(1, "counted", "scene", [step("a", times=2, value=40, **S), step("b", times=2)])]))
+    starts = ops.counted_match_starts(events(spark, [("m", "a", 1, 1), ("m", "b", 2, 2)]), table)
+    plan = starts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_scenes_without_events_or_definitions(spark):
     table = compile_scenes(scenes(spark, SCENES))
     assert ops.hit_starts(events(spark, []), table).count() == 0
