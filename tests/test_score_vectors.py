@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from memberpulse.operators import late_repair, scoring
+from memberpulse.operators import late_repair, scoring, whole_members
 from memberpulse.operators.ordered import BUCKET
 from tests.oracle import spark_rows
 
@@ -42,6 +42,18 @@ def test_more_models_than_one_group_holds(tables, routing):
         assert spark_rows(scoring.peaks_of(events, rules, seconds, routing)) == spark_rows(peaks)
 
 
+@pytest.mark.parametrize("most", [0, 30, 20_000])
+def test_busy_members_score_as_others_do(tables, monkeypatch, most):
+    """All, one or none of the two members are spread over buckets of an hour."""
+    events, rules = tables
+    monkeypatch.setattr(whole_members, "MOST_EVENTS", most)
+    vectors = scoring.score_vectors(events, rules)
+    buckets = {r.member_id: r.n for r in vectors.groupBy("member_id").agg(F.count_distinct(BUCKET).alias("n")).collect()}
+    assert [m for m in "mn" if buckets[m] > 1] == {0: ["m", "n"], 30: ["m"], 20_000: []}[most]
+    want = scoring.running_from_routed(scoring.route_to_models(events, rules)).select("model_id", "member_id", "seq", "score")
+    assert spark_rows(scoring.scored(events, rules).select(*want.columns)) == spark_rows(want)
+
+
 @pytest.mark.parametrize("routing", ["by_type", "all"])
 def test_no_row_a_model_is_moved(tables, routing):
     peaks = scoring.peaks_of(*tables, 10, routing)
