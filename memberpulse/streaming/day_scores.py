@@ -24,7 +24,7 @@ from memberpulse.operators import scoring
 from memberpulse.operators.ordered import DEFAULT_BUCKET_SECONDS, running_total
 from memberpulse.operators.scoring import BASE_SCORE, unknown_model_events
 from memberpulse.sources import changes
-from memberpulse.streaming.records import read_decoded, save_decoded
+from memberpulse.streaming.records import read_decoded_before, save_decoded
 
 DAY_SECONDS = 86_400
 GROUP = ["member_id", "day"]
@@ -83,12 +83,15 @@ def start_day_scores(arrivals: DataFrame, rules: DataFrame, out: str, landed: st
         new = _with_day(spark.read.parquet(f"{landed}/batch={batch_id}"))
         if routing == "addressed":
             changes.write(unknown_model_events(new, rules), f"{quarantine}/unknown_model", batch_id)
-        changed = new.select(*GROUP).distinct()
         earliest = new.agg(F.min("day")).first()[0]
         if earliest is None:
             return
-        first = F.timestamp_seconds(F.lit(earliest * DAY_SECONDS))
-        events = _with_day(read_decoded(spark, landed).where(F.col("ts") >= first)).join(changed, GROUP, "left_semi")
+        events = new
+        if batch_id:
+            # Only events that came before are looked up; the new ones are on changed days anyway.
+            first = F.timestamp_seconds(F.lit(earliest * DAY_SECONDS))
+            before = _with_day(read_decoded_before(spark, landed, batch_id).where(F.col("ts") >= first))
+            events = new.unionByName(before.join(new.select(*GROUP).distinct(), GROUP, "left_semi"))
         changes.write(_scores_within_days(events, rules, routing, window_seconds), f"{out}/scores", batch_id)
         changes.write(_day_totals(events, rules, routing), f"{out}/totals", batch_id)
 
@@ -99,13 +102,17 @@ def start_day_scores(arrivals: DataFrame, rules: DataFrame, out: str, landed: st
 
 
 def read_day_scores(spark: SparkSession, out: str, peaks: bool = False, base: int = BASE_SCORE) -> DataFrame:
-    """Scores after each event, or the peak of each window, as of the last finished micro-batch."""
+    """Scores after each event, or the peak of each window, as of the last finished micro-batch.
+
+    A day's totals are written after its scores, in the same batch. So the few
+    totals tell which scores hold, and these are moved once.
+    """
     first = F.col("models")[0].alias("_first")  # The first of a row's models stands for all of them.
     days = Window.partitionBy("member_id", "_first").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     sums = [F.coalesce(F.sum(F.get("points", F.lit(i))).over(days), F.lit(0)) for i in range(scoring.MODELS_A_GROUP)]
-    before = (changes.read(spark, f"{out}/totals", TOTALS, GROUP).select(*GROUP, first, "points")
-              .select(*GROUP, "_first", F.array(*sums).alias("before")))
-    scores = changes.read(spark, f"{out}/scores", PEAKS if peaks else SCORES, GROUP).select("*", first)
+    before = (changes.read_newest(spark, f"{out}/totals", TOTALS, GROUP).select(*GROUP, "batch", first, "points")
+              .select(*GROUP, "batch", "_first", F.array(*sums).alias("before")))
+    scores = changes.read_all(spark, f"{out}/scores", PEAKS if peaks else SCORES).select("*", first)
     place = ["window_start", "window_end"] if peaks else ["ts", "seq"]
     score = F.get("before", F.col("_i")) + F.col("_value") + base
-    return scoring.one_row_a_model(scores.join(before, [*GROUP, "_first"]), ["member_id", *place], score).drop("points")
+    return scoring.one_row_a_model(scores.join(before, [*GROUP, "batch", "_first"]), ["member_id", *place], score).drop("points")

@@ -62,8 +62,10 @@ def test_peaks_after_each_restart(spark, scratch_dir):
         jobs.run_to_end(day_scores.start_day_scores(
             tables.stream_table(spark, source, "behavior_events", 1), rules, f"{scratch_dir}/out", f"{scratch_dir}/events",
             f"{scratch_dir}/bad", f"{scratch_dir}/state", window_seconds=5, save=records.save_events))
-    assert spark_rows(day_scores.read_day_scores(spark, f"{scratch_dir}/out", peaks=True)) == spark_rows(
-        scoring_queries.peak_scores_5s(spark, BASE))
+    peaks = day_scores.read_day_scores(spark, f"{scratch_dir}/out", peaks=True)
+    assert spark_rows(peaks) == spark_rows(scoring_queries.peak_scores_5s(spark, BASE))
+    # The scores are read once; only the few totals are read twice, to find the newest.
+    assert peaks._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 3
 
 
 @pytest.mark.parametrize("table", ["scenes", "long_scenes"])
